@@ -81,15 +81,17 @@ def scan_lines(lines: DataFrame) -> DataFrame:
                          strip_carriage_return(F.col("line")).alias("line"))
     headers = (clean.where(F.col("line_number") == 1)
                .select("file_name", _field_values(split_fields(F.col("line"))).alias("header")))
-    data = clean.where((F.col("line_number") > 1) & (F.col("line") != ""))
+    # The split happens before the join, so it is evaluated once per line
+    # rather than once per output column after projections are collapsed.
+    data = (clean.where((F.col("line_number") > 1) & (F.col("line") != ""))
+            .withColumn("_fields", _field_values(split_fields(F.col("line")))))
     joined = data.join(headers, "file_name", "inner")
-    fields = _field_values(split_fields(F.col("line")))
     values = []
     for name in JOURNEY_DATA_COLUMNS:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
         raw = F.get(F.col("_fields"), pos - F.lit(1))
         values.append(F.when(pos > 0, F.nullif(raw, F.lit(""))).alias(name))
-    return (joined.withColumn("_fields", fields)
+    return (joined
             .select("file_name", "landed_at", "line_number", "line", *values,
                     F.size("_fields").alias("field_count"),
                     F.size("header").alias("header_count")))
