@@ -7,7 +7,6 @@ folder of the shared checkpoint location and return what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from farebox.functions.columns import utc_timestamp
 from farebox.operators import disruptions as D
