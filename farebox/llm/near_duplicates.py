@@ -8,11 +8,13 @@ pair's similarity, and pairs that may reach the threshold are confirmed on
 their full shingle sets. A pair at similarity 0.8 shares a band with
 probability 1 - 5e-8.
 
-Texts with equal shingle sets are first folded into one node, and within a
-band bucket the members are compared with the bucket's smallest document only.
-Buckets that still join several components afterwards get a second comparison
-between members of different components, so no link inside a bucket is lost
-and a large group of copies costs one comparison for each of its members.
+Texts with equal shingle sets are first folded into one node. Each node is then
+compared with the smallest document it shares a bucket with, after that with
+the smallest of its other buckets where that may join two groups. A large group
+of copies so costs about one comparison for each member. Buckets that still
+hold several groups are searched once more between groups, so no link inside a
+bucket is lost; a longer signature there tells pairs just below the threshold
+from those above without reading their texts.
 """
 
 from __future__ import annotations
@@ -31,14 +33,16 @@ from farebox.llm.words import split_words, text_slices
 from farebox.session import run_folder
 
 MINIMA = 128
+#: Minima behind the longer signature of documents in buckets with several groups.
+FINE_MINIMA = 1024
 BAND_ROWS = 4
 FIELD_BITS = 4
 #: Standard deviations by which an estimate may fall short before a pair is given up.
 MARGIN = 5.0
 
 _RANDOM = np.random.default_rng(20240101)
-_FACTORS = _RANDOM.integers(0, 1 << 32, (MINIMA, 1), dtype=np.uint32) | np.uint32(1)
-_SHIFTS = _RANDOM.integers(0, 1 << 32, (MINIMA, 1), dtype=np.uint32)
+_FACTORS = _RANDOM.integers(0, 1 << 32, (FINE_MINIMA, 1), dtype=np.uint32) | np.uint32(1)
+_SHIFTS = _RANDOM.integers(0, 1 << 32, (FINE_MINIMA, 1), dtype=np.uint32)
 _BAND_FACTORS = _RANDOM.integers(0, 1 << 63, BAND_ROWS, dtype=np.uint64) | np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
@@ -82,28 +86,32 @@ def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
     return sets
 
 
-def _minima(shingles: np.ndarray) -> np.ndarray:
-    lowest = np.full(MINIMA, 0xFFFFFFFF, np.uint32)
+def _minima(shingles: np.ndarray, count: int = MINIMA) -> np.ndarray:
+    lowest = np.full(count, 0xFFFFFFFF, np.uint32)
     short = (shingles >> np.uint64(32)).astype(np.uint32)
     for i in range(0, len(short), 4096):
-        np.minimum(lowest, (short[i:i + 4096] * _FACTORS + _SHIFTS).min(axis=1), out=lowest)
+        np.minimum(lowest, (short[i:i + 4096] * _FACTORS[:count] + _SHIFTS[:count]).min(axis=1), out=lowest)
     return lowest
 
 
+def _packed(minima: np.ndarray) -> pa.ListArray:
+    """The low four bits of each row's minima, sixteen to a 64-bit word."""
+    low = (minima & np.uint32(15)).astype(np.uint8)
+    return _lists((low[:, 0::2] | (low[:, 1::2] << 4)).copy().view(np.int64))
+
+
 def _sketches(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
             sets = shingle_sets(batch.column("text"), size)
             minima = np.stack([_minima(x) for x in sets])
-            low = (minima & np.uint32(15)).astype(np.uint8)
-            packed = (low[:, 0::2] | (low[:, 1::2] << 4)).copy().view(np.int64)
             rows = minima.astype(np.uint64).reshape(len(sets), -1, BAND_ROWS)
             bands = _mix((_mix(rows) * _BAND_FACTORS).sum(axis=2, dtype=np.uint64)
                          + np.arange(rows.shape[1], dtype=np.uint64)).view(np.int64)
             prints = [hashlib.blake2b(x.tobytes(), digest_size=16).digest() for x in sets]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").cast(pa.int64()), pa.array([len(x) for x in sets], pa.int64()),
-                 pa.array(prints, pa.binary()), _lists(packed), _lists(bands)],
+                 pa.array(prints, pa.binary()), _packed(minima), _lists(bands)],
                 ["doc_id", "n_shingles", "fingerprint", "signature", "bands"])
     return run
 
@@ -114,7 +122,15 @@ def _lists(matrix: np.ndarray) -> pa.ListArray:
                                     pa.array(matrix.ravel()))
 
 
-def estimated_similarity(a: str, b: str) -> Column:
+def _fine_signatures(size: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            minima = np.stack([_minima(x, FINE_MINIMA) for x in shingle_sets(batch.column("text"), size)])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), _packed(minima)], ["doc_id", "fine"])
+    return run
+
+
+def estimated_similarity(a: str, b: str, minima: int = MINIMA) -> Column:
     """Similarity estimated from two packed signatures, given as column names.
 
     Counts the four-bit fields that differ and removes the share of unequal
@@ -123,14 +139,18 @@ def estimated_similarity(a: str, b: str) -> Column:
     differing = F.expr(f"""aggregate(zip_with({a}, {b}, (x, y) -> x ^ y), 0, (n, d) -> n + bit_count(
         (d | shiftrightunsigned(d, 1) | shiftrightunsigned(d, 2) | shiftrightunsigned(d, 3))
         & 1229782938247303441L))""")
-    return 1 - differing / MINIMA / (1 - 2.0 ** -FIELD_BITS)
+    return 1 - differing / minima / (1 - 2.0 ** -FIELD_BITS)
+
+
+def _may_reach(threshold: float, name: str, minima: int) -> Column:
+    least = threshold - MARGIN * (threshold * (1 - threshold) / minima) ** 0.5
+    return estimated_similarity(f"{name}_a", f"{name}_b", minima) >= least
 
 
 def _plausible(threshold: float) -> Column:
     """Whether the pair's sizes and signatures allow ``threshold``."""
-    least = threshold - MARGIN * (threshold * (1 - threshold) / MINIMA) ** 0.5
     return ((F.least("n_a", "n_b") >= F.greatest("n_a", "n_b") * (threshold - 1e-9))
-            & (estimated_similarity("signature_a", "signature_b") >= least))
+            & _may_reach(threshold, "signature", MINIMA))
 
 
 def _confirmed(size: int, percent: int):
@@ -191,9 +211,21 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                .where("size > 1"))
     members.join(buckets, "bucket").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
-    stars = (members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct()
-             .join(end("a"), "a").join(end("b"), "b").where(_plausible(threshold)))
-    links = _links(stars, docs, shingle_words, percent, f"{folder}/stars")
+    members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct().write.parquet(f"{folder}/stars")
+    stars = spark.read.parquet(f"{folder}/stars")
+
+    def confirmed(pairs: DataFrame, name: str) -> DataFrame:
+        likely = pairs.join(end("a"), "a").join(end("b"), "b").where(_plausible(threshold))
+        return _links(likely, docs, shingle_words, percent, f"{folder}/{name}")
+
+    def group_of(name: str) -> DataFrame:
+        return groups.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
+
+    links = confirmed(stars.groupBy("b").agg(F.min("a").alias("a")), "nearest")
+    groups = connected_components(links)
+    apart = F.coalesce("component_a", "a") != F.coalesce("component_b", "b")
+    links = links.unionAll(confirmed(
+        stars.join(group_of("a"), "a", "left").join(group_of("b"), "b", "left").where(apart), "others"))
     groups = connected_components(links)
 
     grouped = (members.where("size > 2")
@@ -202,15 +234,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     open_buckets = (grouped.groupBy("bucket")
                     .agg(F.min("component").alias("low"), F.max("component").alias("high"))
                     .where("low < high").select("bucket"))
-    (grouped.where("a <> doc_id").join(open_buckets, "bucket")
-     .join(nodes.select("doc_id", "n_shingles", "signature"), "doc_id")
+    (grouped.where("a <> doc_id").join(open_buckets, "bucket").select("bucket", "doc_id", "component")
      .write.parquet(f"{folder}/open"))
     still = spark.read.parquet(f"{folder}/open")
-    left, right = (still.select("bucket", F.col("doc_id").alias(x), F.col("n_shingles").alias(f"n_{x}"),
-                                F.col("signature").alias(f"signature_{x}"),
-                                F.col("component").alias(f"component_{x}")) for x in "ab")
+    (docs.select("doc_id", "text").join(still.select("doc_id").distinct(), "doc_id", "left_semi")
+     .mapInArrow(_fine_signatures(shingle_words), "doc_id long, fine array<long>")
+     .dropDuplicates(["doc_id"]).write.parquet(f"{folder}/fine"))
+    still = (still.join(nodes.select("doc_id", "n_shingles", "signature"), "doc_id")
+             .join(spark.read.parquet(f"{folder}/fine"), "doc_id"))
+    left, right = (still.select("bucket", *[F.col(old).alias(f"{new}_{x}") for old, new in (
+        ("n_shingles", "n"), ("signature", "signature"), ("fine", "fine"), ("component", "component"))],
+        F.col("doc_id").alias(x)) for x in "ab")
     across = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a") < F.col("b"))
-                       & (F.col("component_a") != F.col("component_b")) & _plausible(threshold))
+                       & (F.col("component_a") != F.col("component_b")) & _plausible(threshold)
+                       & _may_reach(threshold, "fine", FINE_MINIMA))
     more = _links(across, docs, shingle_words, percent, f"{folder}/across")
     if more.limit(1).count():
         groups = connected_components(links.unionAll(more))
