@@ -165,15 +165,12 @@ def _confirmed(size: int, percent: int):
     return run
 
 
-def _links(pairs: DataFrame, docs: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
+def _links(pairs: DataFrame, texts: DataFrame, size: int, percent: int, folder: str) -> DataFrame:
     """The pairs ``a, b`` whose texts have similar shingle sets, read back from ``folder``."""
-    spark = docs.sparkSession
+    spark = texts.sparkSession
     pairs.select("a", "b").distinct().write.parquet(f"{folder}/pairs")
-    pairs = spark.read.parquet(f"{folder}/pairs")
-    members = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    docs.select("doc_id", "text").join(members, "doc_id", "left_semi").write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    (pairs.join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
+    (spark.read.parquet(f"{folder}/pairs")
+     .join(texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a")), "a")
      .join(texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b")), "b")
      .mapInArrow(_confirmed(size, percent), "a long, b long")
      .write.parquet(f"{folder}/links"))
@@ -211,12 +208,16 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
                .where("size > 1"))
     members.join(buckets, "bucket").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
+    # Documents with a possible partner grow with the corpus, so they are merged at every size.
+    (docs.select("doc_id", "text").hint("merge")
+     .join(members.select("doc_id").distinct(), "doc_id", "left_semi").write.parquet(f"{folder}/texts"))
+    texts = spark.read.parquet(f"{folder}/texts")
     members.where("a <> doc_id").select("a", F.col("doc_id").alias("b")).distinct().write.parquet(f"{folder}/stars")
     stars = spark.read.parquet(f"{folder}/stars")
 
     def confirmed(pairs: DataFrame, name: str) -> DataFrame:
         likely = pairs.join(end("a"), "a").join(end("b"), "b").where(_plausible(threshold))
-        return _links(likely, docs, shingle_words, percent, f"{folder}/{name}")
+        return _links(likely, texts, shingle_words, percent, f"{folder}/{name}")
 
     def group_of(name: str) -> DataFrame:
         return groups.select(F.col("node").alias(name), F.col("component").alias(f"component_{name}"))
@@ -237,18 +238,20 @@ def near_duplicate_groups(docs: DataFrame, shingle_words: int = 5, percent: int
     (grouped.where("a <> doc_id").join(open_buckets, "bucket").select("bucket", "doc_id", "component")
      .write.parquet(f"{folder}/open"))
     still = spark.read.parquet(f"{folder}/open")
-    (docs.select("doc_id", "text").join(still.select("doc_id").distinct(), "doc_id", "left_semi")
+    (texts.join(still.select("doc_id").distinct(), "doc_id", "left_semi")
      .mapInArrow(_fine_signatures(shingle_words), "doc_id long, fine array<long>")
      .dropDuplicates(["doc_id"]).write.parquet(f"{folder}/fine"))
-    still = (still.join(nodes.select("doc_id", "n_shingles", "signature"), "doc_id")
+    still = (still.join(nodes.select("doc_id", "n_shingles", "signature", "bands"), "doc_id")
              .join(spark.read.parquet(f"{folder}/fine"), "doc_id"))
     left, right = (still.select("bucket", *[F.col(old).alias(f"{new}_{x}") for old, new in (
-        ("n_shingles", "n"), ("signature", "signature"), ("fine", "fine"), ("component", "component"))],
+        ("n_shingles", "n"), ("signature", "signature"), ("fine", "fine"), ("bands", "bands"), ("component", "component"))],
         F.col("doc_id").alias(x)) for x in "ab")
+    # A pair may share many buckets; the first one brings it up.
+    first_shared = F.expr("get(filter(zip_with(bands_a, bands_b, (x, y) -> IF(x = y, x, NULL)), x -> x IS NOT NULL), 0)")
     across = left.join(right, (left["bucket"] == right["bucket"]) & (F.col("a") < F.col("b"))
                        & (F.col("component_a") != F.col("component_b")) & _plausible(threshold)
-                       & _may_reach(threshold, "fine", FINE_MINIMA))
-    more = _links(across, docs, shingle_words, percent, f"{folder}/across")
+                       & _may_reach(threshold, "fine", FINE_MINIMA) & (left["bucket"] == first_shared))
+    more = _links(across, texts, shingle_words, percent, f"{folder}/across")
     if more.limit(1).count():
         groups = connected_components(links.unionAll(more))
 
