@@ -43,6 +43,9 @@ RULES = {
     "odd_words": ("1 - n_plain_words / n_words", 0.25, 0.05),
     "word_length": ("abs(word_chars / n_words - 6)", 8.0, 3.0),
 }
+#: How often a rule may vote bad on good documents, at most. Without this bound a
+#: rule that no other rule agrees with would count for nothing.
+MOST_FALSE_ALARMS = 0.01
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -132,8 +135,8 @@ def fit_rules(measured: DataFrame, rounds: int = 100) -> RuleModel:
     """Learn how far to trust each rule from measured documents.
 
     Rules are taken to vote independently once it is known whether a document
-    is good. The fit starts from rules that catch half of the bad documents and
-    seldom vote bad on a good one. An abstention says nothing. With no
+    is good. The fit starts from rules that catch a fifth of the bad documents,
+    and holds false alarms on good ones to ``MOST_FALSE_ALARMS``. An abstention says nothing. With no
     documents the start values are returned.
     """
     columns = votes()
@@ -141,7 +144,7 @@ def fit_rules(measured: DataFrame, rounds: int = 100) -> RuleModel:
             .agg(F.count("*").alias("documents")).collect())
     pattern = np.array([[r[k] for k in columns] for r in rows]).reshape(-1, len(columns))
     counts = np.array([r.documents for r in rows], float)
-    bad_if_good, bad_if_bad, good = np.full(len(columns), 0.02), np.full(len(columns), 0.5), 0.8
+    bad_if_good, bad_if_bad, good = np.full(len(columns), 0.005), np.full(len(columns), 0.2), 0.8
     bad_vote, good_vote = pattern == -1, pattern == 1
 
     def odds() -> tuple[np.ndarray, np.ndarray]:
@@ -154,8 +157,9 @@ def fit_rules(measured: DataFrame, rounds: int = 100) -> RuleModel:
         in_good, in_bad = counts * share, counts * (1 - share)
         good = np.clip((in_good.sum() + 8) / (counts.sum() + 10), 0.05, 0.95)
         # A few imagined documents keep a rule that hardly votes near its start values.
-        bad_if_good = (in_good @ bad_vote + 0.2) / (in_good @ (bad_vote | good_vote) + 10)
-        bad_if_bad = (in_bad @ bad_vote + 5) / (in_bad @ (bad_vote | good_vote) + 10)
+        bad_if_good = np.minimum((in_good @ bad_vote + 0.05) / (in_good @ (bad_vote | good_vote) + 10),
+                                 MOST_FALSE_ALARMS)
+        bad_if_bad = (in_bad @ bad_vote + 2) / (in_bad @ (bad_vote | good_vote) + 10)
     for_good, for_bad = odds()
     return RuleModel(float(np.log(good / (1 - good))),
                      {k: {1: float(a), -1: float(b)} for k, a, b in zip(columns, for_good, for_bad)})
