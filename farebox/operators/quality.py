@@ -162,13 +162,13 @@ def alert_payload(alerts: DataFrame, metrics_wide: DataFrame, distribution: Data
 
     ``metrics_wide`` is the one-row metric table; the distribution becomes an
     object from value to count, with a NULL value written under the key
-    ``null`` (map keys cannot be NULL). The histogram holds one entry per
+    ``null`` (map keys cannot be NULL), together with the text ``null``. The histogram holds one entry per
     distinct value of one column, which is what the message is meant to carry.
     """
     value_col = distribution.columns[0]
-    hist = distribution.agg(F.map_from_entries(F.collect_list(F.struct(
-        F.coalesce(F.col(value_col).cast("string"), F.lit("null")),
-        F.col("row_count"))))).scalar()
+    named = (distribution.groupBy(F.coalesce(F.col(value_col).cast("string"), F.lit("null")).alias("name"))
+             .agg(F.sum("row_count").alias("row_count")))
+    hist = named.agg(F.map_from_entries(F.collect_list(F.struct("name", "row_count")))).scalar()
     metric_names = list(metrics_wide.columns)
     metric_row = metrics_wide.select(
         F.struct(*[F.col(m).cast("double").alias(m) for m in metric_names])).scalar()

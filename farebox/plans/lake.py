@@ -1,8 +1,8 @@
 """Batch load jobs: landed CSV to the journey lake, and lake publishing.
 
-The load parses every landed line once per output it feeds; rejected lines
-go to a rejects location with their reason, accepted rows to the lake by
-UTC day. Jobs that write use a fresh run folder of the shared checkpoint
+The load parses every landed line once and keeps the typed lines in the shared
+folder; from there rejected lines go to a rejects location with their reason,
+accepted rows to the lake by UTC day. Jobs that write use a fresh run folder of the shared checkpoint
 location and return what they wrote, read back.
 """
 
@@ -41,6 +41,10 @@ def load_csv_to_lake(typed: DataFrame, lake_path: str, rejects_path: str | None
     rejects location, any rejected line fails the load before anything is
     written.
     """
+    spark = typed.sparkSession
+    parsed = run_folder(spark, "parsed_lines")
+    typed.write.parquet(parsed)
+    typed = spark.read.parquet(parsed)
     rejects = C.rejected_lines(typed)
     if rejects_path is not None:
         rejects.write.mode("append").parquet(rejects_path)

@@ -32,9 +32,9 @@ from pyspark.sql import functions as F
 
 from farebox.schemas import JOURNEY_DATA_COLUMNS
 
-# One CSV field after a leading comma: a quoted run with doubled quotes, or
-# plain text up to the next comma.
-FIELD_PATTERN = r',("(?:[^"]|"")*"|[^,]*)'
+# One CSV field after a leading comma: plain and quoted stretches up to the next
+# comma outside quotes. No part gives back what it took, so long fields are safe.
+FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 
 # Accepted timestamp text: date, a space or T, time, up to six fraction
 # digits, then optionally Z or a +HH:MM / -HH:MM offset.
@@ -60,10 +60,14 @@ def split_fields(line: Column) -> Column:
 
 
 def unquote(field: Column) -> Column:
-    """Drop a field's outer double quotes and turn ``""`` into ``"``."""
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    return F.when(quoted, F.regexp_replace(
-        F.substring(field, F.lit(2), F.length(field) - F.lit(2)), '""', '"')).otherwise(field)
+    """Drop the double quotes around a field that is quoted end to end; ``""`` inside is ``"``.
+
+    A field that is quoted only in part keeps its text as it stands.
+    """
+    inner = F.substring(field, F.lit(2), F.length(field) - F.lit(2))
+    whole = (field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
+             & ~F.replace(inner, F.lit('""'), F.lit("")).contains('"'))
+    return F.when(whole, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
 def _field_values(fields: Column) -> Column:
@@ -75,7 +79,9 @@ def scan_lines(lines: DataFrame) -> DataFrame:
 
     Output: ``file_name, landed_at, line_number, line`` (carriage return
     removed), the ten journey columns as raw text (empty field or missing
-    field is NULL; ``NA`` stays text), ``field_count`` and ``header_count``.
+    field is NULL; ``NA`` stays text), ``field_count`` and ``header_count``. Lines
+    of a file without a header stay, with no fields bound and a header count of 0,
+    so that a load rejects rather than loses them.
     """
     clean = lines.select("file_name", "landed_at", "line_number",
                          strip_carriage_return(F.col("line")).alias("line"))
@@ -85,7 +91,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     # rather than once per output column after projections are collapsed.
     data = (clean.where((F.col("line_number") > 1) & (F.col("line") != ""))
             .withColumn("_fields", _field_values(split_fields(F.col("line")))))
-    joined = data.join(headers, "file_name", "inner")
+    joined = data.join(headers, "file_name", "left")
     values = []
     for name in JOURNEY_DATA_COLUMNS:
         pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
@@ -94,7 +100,7 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     return (joined
             .select("file_name", "landed_at", "line_number", "line", *values,
                     F.size("_fields").alias("field_count"),
-                    F.size("header").alias("header_count")))
+                    F.coalesce(F.size("header"), F.lit(0)).alias("header_count")))
 
 
 def parse_timestamp_text(text: Column) -> Column:

@@ -61,3 +61,18 @@ def test_timestamp_forms(spark):
     got = {r["t"]: r["p"] for r in df.select("t", C.parse_timestamp_text(df["t"]).alias("p"))
            .collect()}
     assert got == cases
+
+
+def test_quotes_inside_fields_and_very_long_fields(spark):
+    long = "x" * 300_000
+    texts = ["journey_id,station_start,station_end", 'a,Kings "A, B" Road,"Kings" Road', f'b,"{long}, y","say ""so"""',
+             'c,"never closed, at all']
+    got = [(r["journey_id"], r["station_start"], r["station_end"]) for r in C.scan_lines(_lines(spark, texts)).collect()]
+    assert got == [("a", 'Kings "A, B" Road', '"Kings" Road'), ("b", f"{long}, y", 'say "so"'),
+                   ("c", '"never closed, at all', None)]
+
+
+def test_lines_without_a_header_are_rejected_not_lost(spark):
+    lines = _lines(spark, [HEADER, "2024-01-05 08:00:00,J5"]).where("line_number = 2")
+    assert [(r["line_number"], r["reason"]) for r in C.rejected_lines(C.typed_lines(C.scan_lines(lines))).collect()] == [
+        (2, "field_count")]

@@ -23,16 +23,13 @@ def _journeys(spark, rows):
     return spark.createDataFrame(full, JOURNEY_SCHEMA)
 
 
-def _three_clean(spark):
-    rows = [
-        {"journey_id": "J001", "timestamp": NOW, "station_start": "Station1",
-         "station_end": "Station2", "passenger_count": 10, "journey_duration": 15},
-        {"journey_id": "J002", "timestamp": NOW, "station_start": "Station2",
-         "station_end": "Station3", "passenger_count": 5, "journey_duration": 20},
-        {"journey_id": "J003", "timestamp": NOW, "station_start": "Station3",
-         "station_end": "Station4", "passenger_count": 8, "journey_duration": 25},
-    ]
-    return _journeys(spark, rows)
+def _clean_night(spark):
+    """Four faultless late journeys, two from one station."""
+    ends = [("Harbour", "Mill Lane"), ("Harbour", "Old Gate"), ("Old Gate", "Fen Road"), ("Fen Road", "Harbour")]
+    return _journeys(spark, [
+        {"journey_id": f"night-{i}", "timestamp": NOW - dt.timedelta(minutes=7 * i), "station_start": start,
+         "station_end": end, "passenger_count": 1 + i, "journey_duration": 31 - i}
+        for i, (start, end) in enumerate(ends)])
 
 
 def _as_dict(df):
@@ -40,7 +37,7 @@ def _as_dict(df):
 
 
 def test_clean_rows_are_complete_unique_and_consistent(spark):
-    df = _three_clean(spark)
+    df = _clean_night(spark)
     assert _as_dict(Q.completeness(df, ["journey_id", "timestamp"])) == {
         "journey_id_completeness": 100.0, "timestamp_completeness": 100.0}
     assert _as_dict(Q.uniqueness(df)) == {"uniqueness_score": 100.0}
@@ -49,9 +46,8 @@ def test_clean_rows_are_complete_unique_and_consistent(spark):
 
 
 def test_distribution_has_every_origin(spark):
-    dist = Q.value_distribution(_three_clean(spark), "station_start").collect()
-    assert {r["station_start"] for r in dist} == {"Station1", "Station2", "Station3"}
-    assert sum(r["row_count"] for r in dist) == 3
+    dist = Q.value_distribution(_clean_night(spark), "station_start").collect()
+    assert {r["station_start"]: r["row_count"] for r in dist} == {"Harbour": 2, "Old Gate": 1, "Fen Road": 1}
 
 
 def test_uniqueness_counts_null_as_one_value(spark):
@@ -88,7 +84,7 @@ def test_freshness_is_negative_for_future_rows(spark):
 
 
 def test_bound_value_passes_and_payload_only_when_alerting(spark):
-    df = _three_clean(spark)
+    df = _clean_night(spark)
     wide = Q.suite_metrics_wide(df, F.lit(NOW) + F.expr("INTERVAL 10 MINUTES"))
     metrics = Q.to_metric_rows(wide)
     bounds = Q.thresholds_frame(spark, {"data_freshness_minutes": (0.0, 10.0)})
@@ -99,7 +95,7 @@ def test_bound_value_passes_and_payload_only_when_alerting(spark):
     payload = Q.alert_payload(Q.threshold_alerts(metrics, tight), wide, dist).collect()
     body = json.loads(payload[0]["payload"])
     assert len(body["alerts"]) == 1
-    assert body["metrics"]["transport_mode_distribution"] == {"null": 3}
+    assert body["metrics"]["transport_mode_distribution"] == {"null": 4}
     assert body["metrics"]["data_freshness_minutes"] == 10.0
 
 
@@ -136,3 +132,11 @@ def test_quarantine_lists_rules_in_order(spark):
     row = Q.quarantine_invalid(df).collect()[0]
     assert row["failed_rules"] == ["missing_journey_id", "valid_journey_time"]
     assert row["accepted"] is False
+
+
+def test_payload_takes_a_mode_spelled_null(spark):
+    alerts = spark.createDataFrame([("m", "too low")], "metric string, message string")
+    wide = spark.createDataFrame([(1.0,)], "m double")
+    modes = spark.createDataFrame([("null", 2), (None, 3), ("Bus", 1)], "transport_mode string, row_count long")
+    payload = json.loads(Q.alert_payload(alerts, wide, modes).first()["payload"])
+    assert payload["metrics"]["transport_mode_distribution"] == {"null": 5, "Bus": 1}
