@@ -28,8 +28,12 @@ def reject_poor_documents(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, without lines that an earlier document holds."""
-    return _with_length(line_dedup.drop_repeated_lines(docs), docs.columns)
+    """Documents without the lines that an earlier document holds.
+
+    A document that loses lines and has no word left was a copy, and goes.
+    """
+    cut = line_dedup.drop_repeated_lines(docs)
+    return _with_length(cut.where(r"n_dropped = 0 OR text RLIKE '[^\\x20\\x09-\\x0D]'"), docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
