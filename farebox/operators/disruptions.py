@@ -152,28 +152,17 @@ def message_copies(messages: DataFrame) -> DataFrame:
 
 
 def latest_status(decoded: DataFrame) -> DataFrame:
-    """Current status per line: greatest event time, then later arrival, then sequence."""
+    """Current status per line: greatest event time, then later arrival, then sequence.
+
+    Sequence numbers are compared as numbers of any length: without leading
+    zeros, the longer one is greater, and equally long ones sort as text.
+    """
+    digits = F.ltrim(F.col("sequence_number"), F.lit("0"))
     best = F.max(F.struct(
         F.col("event_time"), F.col("arrival_time"),
-        F.col("sequence_number").cast("decimal(38,0)").alias("seq"),
+        F.length(digits).alias("digits"), digits.alias("sequence"),
         F.col("status"), F.col("reason")))
     return (decoded.where(F.col("line_id").isNotNull())
             .groupBy("line_id").agg(best.alias("b"))
             .select("line_id", F.col("b.status").alias("status"),
                     F.col("b.reason").alias("reason"), F.col("b.event_time").alias("event_time")))
-
-
-def window_counts(decoded: DataFrame, duration: str = "15 minutes",
-                  delay_minutes: int = 30) -> DataFrame:
-    """Records per line, status and tumbling window, without records that arrived late.
-
-    A record is late when it arrives more than ``delay_minutes`` after its
-    event time.
-    """
-    on_time = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) <= \
-        F.lit(delay_minutes * 60_000_000)
-    return (decoded.where(on_time)
-            .groupBy(F.window("event_time", duration).alias("w"), "line_id", "status")
-            .agg(F.count(F.lit(1)).alias("message_count"))
-            .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    "line_id", "status", "message_count"))

@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Fields read from each line entry of a status response.
-PAYLOAD_SCHEMA = (
-    "array<struct<id:string, name:string, "
-    "lineStatuses:array<struct<statusSeverityDescription:string, reason:string>>>>")
+ENTRY_SCHEMA = (
+    "id string, name string, "
+    "lineStatuses array<struct<statusSeverityDescription:string, reason:string>>")
 
 # The flat record carried by a stream message; timestamp is ISO text in UTC.
 MESSAGE_SCHEMA = "line_id string, line_name string, status string, reason string, timestamp string"
@@ -32,10 +32,27 @@ RECORD_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 GOOD_SERVICE = "Good Service"
 
 
+def is_json_array(text: Column) -> Column:
+    """Whether the whole text is one JSON array, white space around it aside.
+
+    The parser stops at the end of the first value, so the text is tried inside
+    an object and inside an array: nothing that follows a value fits both.
+    """
+    in_object = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return (F.btrim(text, F.lit(" \t\r\n")).startswith("[")
+            & F.coalesce((F.size(in_object) == 1) & (in_array == 1), F.lit(False)))
+
+
 def decoded_body(body: Column) -> Column:
-    """The parsed entry array of a body, or NULL when it is not a JSON array."""
-    is_array = F.ltrim(body).startswith("[")
-    return F.when(is_array, F.from_json(body, PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"}))
+    """The entries of a body, or NULL when it is not a JSON array.
+
+    Entries are read one by one, so one that is no object has NULL fields and
+    leaves the others alone.
+    """
+    entries = F.transform(F.from_json(body, "array<string>"),
+                          lambda entry: F.from_json(entry, ENTRY_SCHEMA))
+    return F.when(is_json_array(body), entries)
 
 
 def poll_outcome(polls: DataFrame) -> DataFrame:

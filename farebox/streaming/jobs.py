@@ -8,18 +8,22 @@ loses nor repeats input.
 Jobs with several outputs use ``foreachBatch`` and write each output under
 a ``batch_id=<n>`` partition with dynamic overwrite, so a replayed
 micro-batch replaces exactly what it wrote before and never duplicates it.
-Readers of those outputs see an append-only table.
+Readers of those outputs see an append-only table. What a batch must know of
+earlier ones it reads from those outputs, without its own batch id, so a replay
+decides as the first run did. An output folder therefore belongs to one
+checkpoint.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farebox.operators import disruptions as D
-from farebox.schemas import (CSV_LINES_SCHEMA, JOURNEY_COLUMNS, STATUS_MESSAGES_SCHEMA,
-                             STATUS_POLLS_SCHEMA)
+from farebox.schemas import (CSV_LINES_SCHEMA, JOURNEY_COLUMNS, JOURNEY_SCHEMA,
+                             STATUS_MESSAGES_SCHEMA, STATUS_POLLS_SCHEMA)
 from farebox.sources import landed_csv as C
 from farebox.sources import status_feed as S
 
@@ -35,6 +39,24 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, keys: tuple[str, ...]
     writer.format(fmt).save(path)
 
 
+def _stored(spark: SparkSession, path: str, columns: T.StructType | str,
+            before: int | None = None) -> DataFrame:
+    """Rows that batches wrote to ``path``, or only those of batches before ``before``.
+
+    Nothing written yet gives no rows.
+    """
+    if isinstance(columns, str):
+        columns = T.StructType.fromDDL(columns)
+    schema = T.StructType([*columns.fields, T.StructField("batch_id", T.LongType())])
+    try:
+        rows = spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        rows = spark.createDataFrame([], schema)
+    return rows if before is None else rows.where(F.col("batch_id") < before)
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -51,85 +73,131 @@ def _file_stream(spark: SparkSession, landing: str, schema: T.StructType,
 
 # Status poll ingest ---------------------------------------------------------
 
+STATUS_RECORDS = ("poll_id long, entry_index int, line_id string, line_name string, "
+                  "status string, reason string, timestamp timestamp")
+
+
 def run_status_ingest(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
-                      files_per_batch: int | None = 1, duplicate_horizon: str = "1 day") -> None:
+                      files_per_batch: int | None = 1000) -> None:
     """Ingest landed status polls: flatten, archive, publish keyed messages, log runs.
 
-    A poll id landed more than once is processed once (deduplicated within
-    ``duplicate_horizon`` of landing time). Per micro-batch the job writes:
+    A poll id is processed once, however late it lands or lands again: the run
+    log names every poll processed before. Per micro-batch the job writes:
 
     * ``records``: flat records with poll id and entry position;
     * ``archive/line_status``: JSON Lines by UTC date of the record;
     * ``messages``: key (line id or ``default``) and JSON value;
     * ``run_log``: one row per poll, success with record count or failure.
     """
-    polls = (_file_stream(spark, landing, STATUS_POLLS_SCHEMA, files_per_batch)
-             .withWatermark("received_at", duplicate_horizon)
-             .dropDuplicatesWithinWatermark(["poll_id"]))
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        records = S.status_records(batch).persist()
+        done = _stored(batch.sparkSession, f"{out_root}/run_log", "poll_id long", batch_id)
+        polls = S.distinct_polls(batch).join(done, "poll_id", "left_anti").persist()
+        records = S.status_records(polls).persist()
         _write_batch(records, f"{out_root}/records", batch_id)
         _write_batch(S.archive_rows(records), f"{out_root}/archive/line_status", batch_id,
                      keys=("year", "month", "day"), fmt="json", ignoreNullFields="false")
         _write_batch(S.keyed_records(records), f"{out_root}/messages", batch_id)
-        _write_batch(S.run_summary(batch), f"{out_root}/run_log", batch_id)
+        _write_batch(S.run_summary(polls), f"{out_root}/run_log", batch_id)
         records.unpersist()
-        batch.unpersist()
+        polls.unpersist()
 
-    _run(polls.writeStream.foreachBatch(handle)
-         .option("checkpointLocation", checkpoint)
+    _run(_file_stream(spark, landing, STATUS_POLLS_SCHEMA, files_per_batch)
+         .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
 
 
+def read_status_records(spark: SparkSession, out_root: str) -> DataFrame:
+    return _stored(spark, f"{out_root}/records", STATUS_RECORDS).drop("batch_id")
+
+
 # Status message windows -----------------------------------------------------
 
-def run_status_window_counts(spark: SparkSession, landing: str, sink: str, checkpoint: str,
+WINDOW_KEYS = ["window_start", "window_end", "line_id", "status"]
+COUNTED_RECORDS = ("shard_id string, sequence_number string, window_start timestamp, "
+                   "window_end timestamp, line_id string, status string, final_at long")
+WINDOW_COUNTS = ("window_start timestamp, window_end timestamp, line_id string, status string, "
+                 "message_count long")
+
+
+def _count_windows(records: DataFrame) -> DataFrame:
+    return records.groupBy(*WINDOW_KEYS).agg(F.count(F.lit(1)).alias("message_count"))
+
+
+def run_status_window_counts(spark: SparkSession, landing: str, out_root: str, checkpoint: str,
                              duration: str = "15 minutes", delay_minutes: int = 30,
-                             files_per_batch: int | None = 1) -> None:
+                             files_per_batch: int | None = 1000) -> None:
     """Count status messages per line, status and event-time window.
 
-    Re-read records (same shard and sequence number) count once; records
-    that arrive more than ``delay_minutes`` after their event time are
-    dropped. The watermark trails event time by the same delay, so a
-    window is written to ``sink`` (append mode, exactly once) as soon as it
-    can no longer change, and its state is then released.
+    Re-read records (same shard and sequence number) count once. A record is
+    dropped only when it arrives more than ``delay_minutes`` after its event
+    time. A window is final once messages arrive later than that after its end,
+    so event times in the future hold nothing up and push nothing out. Per
+    micro-batch the job writes:
+
+    * ``counted``: the records that count;
+    * ``clock``: the latest arrival;
+    * ``windows``: counts of windows that became final. Should a file land out
+      of order and add to such a window, its new counts are written as well.
     """
-    decoded = S.decode_messages(_file_stream(spark, landing, STATUS_MESSAGES_SCHEMA,
-                                             files_per_batch))
-    on_time = (F.unix_micros("arrival_time") - F.unix_micros("event_time")) <= \
-        F.lit(delay_minutes * 60_000_000)
-    counts = (decoded.where(on_time)
-              .withWatermark("event_time", f"{delay_minutes} minutes")
-              .dropDuplicatesWithinWatermark(["shard_id", "sequence_number"])
-              .groupBy(F.window("event_time", duration).alias("w"), "line_id", "status")
-              .agg(F.count(F.lit(1)).alias("message_count"))
-              .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "line_id", "status", "message_count"))
-    _run(counts.writeStream.outputMode("append").format("parquet")
-         .option("path", sink).option("checkpointLocation", checkpoint)
+    delay = delay_minutes * 60_000_000
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        arrival = F.unix_micros("arrival_time")
+        fresh = (S.distinct_messages(S.decode_messages(batch)
+                                     .where(arrival - F.unix_micros("event_time") <= delay))
+                 .withColumn("w", F.window("event_time", duration))
+                 .select("shard_id", "sequence_number", F.col("w.start").alias("window_start"),
+                         F.col("w.end").alias("window_end"), "line_id", "status",
+                         (F.unix_micros("w.end") + delay).alias("final_at")))
+        # Copies of a record share its window, so older windows hold none.
+        oldest = fresh.agg(F.min("final_at")).first()[0]
+        counted = _stored(session, f"{out_root}/counted", COUNTED_RECORDS, batch_id)
+        seen = counted.where(F.col("final_at") >= F.lit(oldest).cast("long"))
+        fresh = fresh.join(seen, ["shard_id", "sequence_number"], "left_anti").persist()
+        _write_batch(fresh, f"{out_root}/counted", batch_id)
+
+        before = _latest_arrival(session, out_root, batch_id)
+        _write_batch(batch.agg(F.max(arrival).alias("latest_arrival")), f"{out_root}/clock",
+                     batch_id)
+        now = _latest_arrival(session, out_root, batch_id + 1)
+        final = counted.drop("batch_id").unionByName(fresh).where(F.col("final_at") < now)
+        reopened = fresh.where(F.col("final_at") < before).select("window_start").distinct()
+        _write_batch(
+            _count_windows(final.where(F.col("final_at") >= before)).unionByName(_count_windows(
+                final.where(F.col("final_at") < before)
+                .join(reopened, "window_start", "left_semi"))),
+            f"{out_root}/windows", batch_id)
+        fresh.unpersist()
+
+    _run(_file_stream(spark, landing, STATUS_MESSAGES_SCHEMA, files_per_batch)
+         .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
 
 
-def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Windows still held in the aggregation state (not yet final), read from the checkpoint."""
-    operators = (spark.read.format("state-metadata").load(checkpoint)
-                 .select("operatorId", "operatorName").collect())
-    agg_ids = [r.operatorId for r in operators if r.operatorName == "stateStoreSave"]
-    state = spark.read.format("statestore").option("operatorId", agg_ids[0]).load(checkpoint)
-    window, count = state.schema["key"].dataType.names[0], state.schema["value"].dataType.names[0]
-    return state.select(F.col(f"key.{window}.start").alias("window_start"),
-                        F.col(f"key.{window}.end").alias("window_end"),
-                        F.col("key.line_id").alias("line_id"),
-                        F.col("key.status").alias("status"),
-                        F.col(f"value.{count}").cast("long").alias("message_count"))
+def _latest_arrival(spark: SparkSession, out_root: str, before: int | None = None) -> int:
+    """The latest arrival so far in microseconds, 0 before the first."""
+    clock = _stored(spark, f"{out_root}/clock", "latest_arrival long", before)
+    return clock.agg(F.coalesce(F.max("latest_arrival"), F.lit(0))).first()[0]
+
+
+def final_windows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Counts of the windows that are final."""
+    written = _stored(spark, f"{out_root}/windows", WINDOW_COUNTS)
+    return written.groupBy(*WINDOW_KEYS).agg(
+        F.max_by("message_count", "batch_id").alias("message_count"))
+
+
+def open_windows(spark: SparkSession, out_root: str) -> DataFrame:
+    """Counts so far of the windows that more messages may join."""
+    counted = _stored(spark, f"{out_root}/counted", COUNTED_RECORDS)
+    return _count_windows(counted.where(F.col("final_at") >= _latest_arrival(spark, out_root)))
 
 
 # Latest status per line ------------------------------------------------------
 
 def run_latest_line_status(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                           files_per_batch: int | None = 1) -> None:
+                           files_per_batch: int | None = 1000) -> None:
     """Keep the current status of every line as a table rewritten each micro-batch.
 
     The per-line state (one row per line) lives in the checkpoint, so a
@@ -148,57 +216,87 @@ def run_latest_line_status(spark: SparkSession, landing: str, target: str, check
 
 # Journey CSV files -----------------------------------------------------------
 
+def _lines_with_header(batch: DataFrame, batch_id: int, held: str) -> DataFrame:
+    """The lines that can be read by now, together with the headers they need.
+
+    Headers are kept in ``held``, and so are lines whose header has not landed;
+    the batch that brings the header takes them up.
+    """
+    spark = batch.sparkSession
+    known = _stored(spark, f"{held}/headers", CSV_LINES_SCHEMA, batch_id).drop("batch_id")
+    waiting = _stored(spark, f"{held}/lines", CSV_LINES_SCHEMA, batch_id).drop("batch_id")
+    is_header = F.col("line_number") == 1
+    new = (batch.where(is_header).dropDuplicates(["file_name"])
+           .join(known, "file_name", "left_anti").select(*CSV_LINES_SCHEMA.names))
+    headers = known.unionByName(new)
+    data = batch.where(~is_header)
+    _write_batch(new, f"{held}/headers", batch_id)
+    _write_batch(data.join(headers, "file_name", "left_anti"), f"{held}/lines", batch_id)
+    return (data.join(headers, "file_name", "left_semi")
+            .unionByName(waiting.join(new, "file_name", "left_semi"))
+            .unionByName(headers))
+
+
 def run_incremental_load(spark: SparkSession, landing: str, target: str, rejects: str,
-                         checkpoint: str, files_per_batch: int | None = 1) -> None:
+                         checkpoint: str, held: str,
+                         files_per_batch: int | None = 1000) -> None:
     """Append each newly landed journey CSV file to ``target`` exactly once.
 
-    The landing folder holds landed line rows, each landed file kept whole
-    within one landing file, so a micro-batch sees a file's header with its
-    lines. Accepted rows carry their ``file_name``; rejected lines go to
+    The landing folder holds landed line rows. The lines of one CSV file may
+    land apart and in any order: those that land before their header wait in
+    ``held``. Accepted rows carry their ``file_name``; rejected lines go to
     ``rejects``. The target is only ever added to, one batch partition at a
     time.
     """
-    lines = _file_stream(spark, landing, CSV_LINES_SCHEMA, files_per_batch)
-
     def handle(batch: DataFrame, batch_id: int) -> None:
-        typed = C.typed_lines(C.scan_lines(batch)).persist()
+        batch = batch.persist()
+        typed = C.typed_lines(C.scan_lines(_lines_with_header(batch, batch_id, held))).persist()
         _write_batch(C.rejected_lines(typed), rejects, batch_id)
         _write_batch(C.accepted_journeys(typed).select("file_name", *JOURNEY_COLUMNS),
                      target, batch_id)
         typed.unpersist()
+        batch.unpersist()
 
-    _run(lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    _run(_file_stream(spark, landing, CSV_LINES_SCHEMA, files_per_batch)
+         .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
 
 
 def read_incremental_target(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).select("file_name", *JOURNEY_COLUMNS)
+    schema = T.StructType([T.StructField("file_name", T.StringType()), *JOURNEY_SCHEMA.fields])
+    return _stored(spark, target, schema).select("file_name", *JOURNEY_COLUMNS)
 
 
 def run_journey_hourly_counts(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                              delay_hours: int = 48, files_per_batch: int | None = 1) -> None:
+                              held: str, delay_hours: int = 48,
+                              files_per_batch: int | None = 1000) -> None:
     """Count accepted journey rows per UTC hour and mode from landed CSV files.
 
     A row is dropped when its file landed more than ``delay_hours`` after
-    the end of the row's hour. Each micro-batch writes its partial counts;
+    the end of the row's hour. Lines that land before their header wait in
+    ``held``. Each micro-batch writes its partial counts;
     ``read_hourly_counts`` sums them, so a replayed batch is replaced, not
     added twice.
     """
-    lines = _file_stream(spark, landing, CSV_LINES_SCHEMA, files_per_batch)
     limit = F.lit((delay_hours + 1) * 3_600_000_000)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = C.accepted_journeys(C.typed_lines(C.scan_lines(batch)))
+        batch = batch.persist()
+        rows = C.accepted_journeys(C.typed_lines(C.scan_lines(
+            _lines_with_header(batch, batch_id, held))))
         hour = F.date_trunc("hour", "timestamp")
         kept = rows.where((F.unix_micros("landed_at") - F.unix_micros(hour)) <= limit)
         counts = kept.groupBy(hour.alias("hour_start"), "transport_mode").agg(
             F.count(F.lit(1)).alias("journey_count"))
         _write_batch(counts, out, batch_id)
+        batch.unpersist()
 
-    _run(lines.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
+    _run(_file_stream(spark, landing, CSV_LINES_SCHEMA, files_per_batch)
+         .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
 
 
 def read_hourly_counts(spark: SparkSession, out: str) -> DataFrame:
-    return (spark.read.parquet(out).groupBy("hour_start", "transport_mode")
+    counts = _stored(spark, out, "hour_start timestamp, transport_mode string, journey_count long")
+    return (counts.groupBy("hour_start", "transport_mode")
             .agg(F.sum("journey_count").cast("long").alias("journey_count")))
