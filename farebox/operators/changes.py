@@ -35,19 +35,19 @@ def apply_changes(base: DataFrame, changes: DataFrame, key: str = "journey_id",
 
     Rows whose key has no change, and rows with a NULL key, stay unchanged.
     """
-    latest = latest_changes(changes, key, sequence, columns)
+    return apply_latest(base, latest_changes(changes, key, sequence, columns), key, columns)
+
+
+def apply_latest(base: DataFrame, latest: DataFrame, key: str = "journey_id",
+                 columns: Sequence[str] = JOURNEY_DATA_COLUMNS) -> DataFrame:
+    """As ``apply_changes``, from the one deciding change per key."""
     kept = base.select(*columns).join(latest.select(key), key, "left_anti")
-    upserts = latest.where(F.col("op").isin("I", "U")).select(*columns)
-    return kept.unionByName(upserts)
+    return kept.unionByName(latest.where(F.col("op").isin("I", "U")).select(*columns))
 
 
-def touched_days(base_with_days: DataFrame, changes: DataFrame, key: str = "journey_id",
-                 sequence: str = "change_seq") -> DataFrame:
+def touched_days(base: DataFrame, latest: DataFrame, key: str = "journey_id") -> DataFrame:
     """Days that gain, lose or change rows: old days of changed keys and new days of upserts."""
-    latest = latest_changes(changes, key, sequence)
-    old_days = (base_with_days.join(latest.select(key), key, "left_semi")
-                .select("year", "month", "day"))
-    new_days = (latest.where(F.col("op").isin("I", "U") & F.col("timestamp").isNotNull())
-                .select(F.year("timestamp").alias("year"), F.month("timestamp").alias("month"),
-                        F.dayofmonth("timestamp").alias("day")))
-    return old_days.unionByName(new_days).distinct()
+    old = (base.join(latest.select(key), key, "left_semi")
+           .select(F.make_date("year", "month", "day").alias("date")))
+    new = latest.where(F.col("op").isin("I", "U")).select(F.to_date("timestamp").alias("date"))
+    return old.unionByName(new).where(F.col("date").isNotNull()).distinct()

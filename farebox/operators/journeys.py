@@ -74,7 +74,7 @@ def zone_flow_matrix(journeys: DataFrame, stations: DataFrame) -> DataFrame:
 def geographic_coverage(journeys: DataFrame, stations: DataFrame) -> DataFrame:
     """Share of reference stations per fare zone that appear at either journey end."""
     seen = (journeys.select(F.explode(F.array("station_start", "station_end")).alias("name"))
-            .where(F.col("name").isNotNull())
+            .where(F.col("name").isNotNull()).distinct()
             .select(name_key(F.col("name")).alias("match_key"))
             .distinct()
             .withColumn("covered", F.lit(True)))

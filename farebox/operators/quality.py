@@ -308,22 +308,18 @@ def referential_integrity(facts: DataFrame, dimension: DataFrame,
                           dimension_column: str = "station_name") -> DataFrame:
     """Fact values with no match in the dimension, with row counts per column.
 
-    Values are counted per column first, so the anti join only sees distinct
-    values; the planner broadcasts the dimension keys when they are small.
+    The columns are read in one scan and counted per value first, so the anti
+    join only sees distinct values; the planner broadcasts the dimension keys
+    when they are small.
     """
     keys = dimension.select(name_key(F.col(dimension_column)).alias("match_key")).distinct()
-    parts = []
-    for c in columns:
-        counts = (facts.where(F.col(c).isNotNull())
-                  .groupBy(F.col(c).alias("station_name"))
-                  .agg(F.count(F.lit(1)).alias("row_count"))
-                  .withColumn("match_key", name_key(F.col("station_name"))))
-        unmatched = counts.join(keys, "match_key", "left_anti")
-        parts.append(unmatched.select(F.lit(c).alias("column_name"), "station_name", "row_count"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    values = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("station_name"))
+                       for c in columns])
+    return (facts.select(F.inline(values)).where(F.col("station_name").isNotNull())
+            .groupBy("column_name", "station_name").agg(F.count(F.lit(1)).alias("row_count"))
+            .withColumn("match_key", name_key(F.col("station_name")))
+            .join(keys, "match_key", "left_anti")
+            .select("column_name", "station_name", "row_count"))
 
 
 def journey_id_conflicts(df: DataFrame, key: str = "journey_id",

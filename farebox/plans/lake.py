@@ -12,7 +12,6 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from farebox.operators import analytics as A
 from farebox.operators import journeys as J
@@ -158,19 +157,42 @@ def journey_table_register(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def multi_key_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Write journeys split by mode, UTC year and month, and origin fare zone."""
+    """Write journeys split by mode, UTC year and month, and origin fare zone.
+
+    Folder names cannot tell an empty mode from a missing one, so the mode is
+    also stored in the files.
+    """
     root = run_folder(spark, "multi_key_partitioned_write")
     journeys = parquet_journey_scan(spark, tables_dir).where(F.col("timestamp").isNotNull())
-    journeys = journeys.withColumns({"year": F.year("timestamp"), "month": F.month("timestamp")})
-    zoned = J.with_origin_zone(journeys, read_table(spark, tables_dir, "stations"))
-    keys = ["transport_mode", "year", "month", "origin_zone"]
-    L.write_partitioned(zoned.select(*JOURNEY_COLUMNS, "origin_zone"), f"{root}/lake", keys)
-    schema = T.StructType(
-        [f for f in zoned.schema.fields if f.name in JOURNEY_COLUMNS + ["origin_zone"]])
-    return (spark.read.schema(schema).parquet(f"{root}/lake")
+    journeys = journeys.withColumns({"year": F.year("timestamp"), "month": F.month("timestamp"),
+                                     "stored_mode": F.col("transport_mode")})
+    zoned = J.with_origin_zone(journeys, read_table(spark, tables_dir, "stations")).select(
+        *JOURNEY_COLUMNS, "origin_zone", "stored_mode")
+    L.write_partitioned(zoned, f"{root}/lake", ["transport_mode", "year", "month", "origin_zone"])
+    return (spark.read.schema(zoned.schema).parquet(f"{root}/lake")
+            .withColumn("transport_mode", F.col("stored_mode"))
             .select(*JOURNEY_COLUMNS, "origin_zone"))
 
 
+def load_csv_folder(spark: SparkSession, csv_folder: str, table: str) -> None:
+    """Load the journey CSV files of one delivery into a lasting table.
+
+    The delivery's date is read from a ``delivery=yyyy-MM-dd`` part of the
+    path. The table is created when absent. Each UTC day with accepted rows
+    replaces that day of the table; other days stay. Rejected lines go to
+    ``<table>_rejects``, where they replace those of the same delivery.
+    """
+    parsed = run_folder(spark, "parsed_lines")
+    C.typed_lines(C.scan_lines(C.read_csv_folder(spark, csv_folder))).withColumn(
+        "delivery", F.to_date(F.regexp_extract("file_name", r"/delivery=([^/]+)/", 1))
+    ).write.parquet(parsed)
+    typed = spark.read.parquet(parsed)
+    L.replace_partitions(C.accepted_journeys(typed).select("delivery", *JOURNEY_COLUMNS), table,
+                         L.PARTITION_COLUMNS)
+    L.replace_partitions(typed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_number", "line", "reason", "delivery"), f"{table}_rejects", ["delivery"])
+
+
 def query_result_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Export the peak-hour profile as header CSV and read the export back."""
     folder = f"{run_folder(spark, 'query_result_export')}/peak_hours"

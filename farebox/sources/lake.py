@@ -91,6 +91,18 @@ def register_partitioned_table(spark: SparkSession, table: str, location: str,
     spark.catalog.recoverPartitions(table)
 
 
+def replace_partitions(df: DataFrame, table: str, keys: Sequence[str]) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for; create the table if absent.
+
+    ``keys`` are the last columns of ``df``.
+    """
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    df.sparkSession.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet "
+        f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({', '.join(keys)})")
+    df.hint("rebalance", *keys).write.insertInto(table, overwrite=True)
+
+
 def publish_table(spark: SparkSession, df: DataFrame, table: str, location: str) -> None:
     """Replace the Parquet data at ``location`` and (re)register ``table`` over it."""
     df.write.mode("overwrite").parquet(location)

@@ -27,10 +27,11 @@ or unparseable (``timestamp``), a non-empty numeric field does not convert
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.schemas import JOURNEY_DATA_COLUMNS
+from farebox.session import run_folder
 
 # One CSV field after a leading comma: plain and quoted stretches up to the next
 # comma outside quotes. No part gives back what it took, so long fields are safe.
@@ -50,6 +51,31 @@ NULL_TOKENS = ["NA"]
 INTEGER_COLUMNS = ["passenger_count", "journey_duration", "day_of_week"]
 
 
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The lines of all files below ``folder``, numbered from 1 within their file.
+
+    ``file_name`` is the file's whole path, ``landed_at`` its modification time.
+    Large files are read in several pieces. Lines are counted per piece, and
+    each piece starts after the lines of those before it.
+    """
+    staged = run_folder(spark, "csv_lines")
+    (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
+     .select(F.col("_metadata.file_path").alias("file_name"),
+             F.col("_metadata.file_modification_time").alias("landed_at"),
+             F.col("_metadata.file_block_start").alias("piece"),
+             F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
+     .write.parquet(staged))
+    lines = spark.read.parquet(staged)
+    earlier = Window.partitionBy("file_name").orderBy("piece").rowsBetween(
+        Window.unboundedPreceding, -1)
+    pieces = (lines.groupBy("file_name", "piece")
+              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    number = F.col("before") + F.col("place") - F.col("first") + 1
+    return lines.join(pieces, ["file_name", "piece"]).select(
+        "file_name", "landed_at", number.cast("int").alias("line_number"), "line")
+
+
 def strip_carriage_return(line: Column) -> Column:
     return F.regexp_replace(line, "\r$", "")
 

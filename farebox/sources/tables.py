@@ -3,6 +3,9 @@
 A data folder holds one Parquet data set per table, named ``<table>.parquet``.
 Readers select only what Catalyst asks for, so a two-column query reads two
 columns from the files, and filters on stored columns reach the scan.
+
+Hours and dates of the stored timestamps are meant in UTC, so reading a table
+sets the session's time zone to UTC.
 """
 
 from __future__ import annotations
@@ -18,6 +21,7 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table by name."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.parquet(table_path(tables_dir, name))
 
 
@@ -28,6 +32,7 @@ def read_journeys(spark: SparkSession, path: str) -> DataFrame:
     older layout read their missing columns as NULL and no footer sampling is
     needed to plan the scan.
     """
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(JOURNEY_SCHEMA).parquet(path).select(*JOURNEY_COLUMNS)
 
 
