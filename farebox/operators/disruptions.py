@@ -1,8 +1,7 @@
 """Line-status analytics: disruption intervals, service KPIs and status changes.
 
-Per-line sequences are handled with windows partitioned by line: each line
-contributes one record per poll, so a partition holds one line's history,
-which grows with time rather than with passenger volume. Journeys meet
+A line's records are put in sequence day by day; only the edges of the days
+are then compared along the whole history of the line. Journeys meet
 disruptions through per-mode time segments (see ``disruption_segments``),
 joined on mode and day so the join is an equi-join with a range check.
 """
@@ -18,6 +17,38 @@ from farebox.sources.status_feed import GOOD_SERVICE
 DAY_MICROS = 86_400_000_000
 
 
+def _status_runs(records: DataFrame, time: str, *ties: str) -> DataFrame:
+    """Runs of one status within a UTC day of a line, with the status before and the time after.
+
+    Runs are found day by day. Only the first and the last run of a day look
+    beyond it: they share the NULL ``chain`` of their line, which so holds at
+    most two rows a day. All other runs have their date as ``chain``.
+    """
+    in_day = Window.partitionBy("line_id", "date").orderBy(time, *ties)
+    across = Window.partitionBy("line_id", "chain").orderBy("date", "run")
+    order = F.struct(time, *ties)
+    return (records.where(F.col("line_id").isNotNull() & F.col("status").isNotNull())
+            .withColumn("date", F.to_date(time))
+            .withColumn("before", F.lag("status").over(in_day))
+            .withColumn("after", F.lead(time).over(in_day))
+            .withColumn("run", F.count_if(_changed()).over(
+                in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .groupBy("line_id", "date", "run")
+            .agg(F.first("status").alias("status"),
+                 F.min_by("before", order).alias("before"),
+                 F.min(time).alias("start_time"),
+                 F.max_by("after", order).alias("after"),
+                 F.count(F.lit(1)).alias("poll_count"))
+            .withColumn("chain", F.when((F.col("run") > 1) & F.col("after").isNotNull(),
+                                        F.col("date")))
+            .withColumn("before", F.coalesce("before", F.lag("status").over(across)))
+            .withColumn("after", F.coalesce("after", F.lead("start_time").over(across))))
+
+
+def _changed() -> Column:
+    return F.col("before").isNull() | (F.col("before") != F.col("status"))
+
+
 def disruption_intervals(records: DataFrame) -> DataFrame:
     """Merge consecutive identical non-good statuses into intervals per line.
 
@@ -25,21 +56,16 @@ def disruption_intervals(records: DataFrame) -> DataFrame:
     ends at the time of the next record of the line, whatever its status;
     a run with no later record is open (NULL end).
     """
-    recs = records.where(F.col("line_id").isNotNull() & F.col("status").isNotNull())
-    w = Window.partitionBy("line_id").orderBy("timestamp", "poll_id", "entry_index")
-    prev = F.lag("status").over(w)
-    starts = (F.col("status") != F.lit(GOOD_SERVICE)) & (prev.isNull() | (prev != F.col("status")))
-    marked = (recs.withColumn("next_time", F.lead("timestamp").over(w))
-              .withColumn("is_start", starts.cast("int"))
-              .withColumn("run", F.sum("is_start").over(
-                  w.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
-    order = F.struct("timestamp", "poll_id", "entry_index")
-    return (marked.where(F.col("status") != F.lit(GOOD_SERVICE))
-            .groupBy("line_id", "run")
+    so_far = (Window.partitionBy("line_id", "chain").orderBy("date", "run")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (_status_runs(records, "timestamp", "poll_id", "entry_index")
+            .withColumn("interval", F.count_if(_changed()).over(so_far))
+            .where(F.col("status") != F.lit(GOOD_SERVICE))
+            .groupBy("line_id", "chain", "interval")
             .agg(F.first("status").alias("status"),
-                 F.min("timestamp").alias("start_time"),
-                 F.max_by("next_time", order).alias("end_time"),
-                 F.count(F.lit(1)).alias("poll_count"))
+                 F.min("start_time").alias("start_time"),
+                 F.max_by("after", F.struct("date", "run")).alias("end_time"),
+                 F.sum("poll_count").alias("poll_count"))
             .select("line_id", "status", "start_time", "end_time", "poll_count"))
 
 
@@ -80,32 +106,32 @@ def disruption_minutes_by_line_day(intervals: DataFrame) -> DataFrame:
 
 
 def disruption_segments(intervals: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per mode, maximal time segments with a constant count of disrupted lines.
+    """Per mode and UTC date, maximal time segments with a constant count of disrupted lines.
 
+    Intervals are cut at midnight first, so each date is worked out on its own.
     Intervals of one line never overlap, so the number of lines disrupted at
     a time is the number of intervals covering it: a running sum of +1 at
     each start and -1 at each end. Segments with a positive count are
-    returned once per UTC date they overlap, ready for an equi-join on
-    ``(transport_mode, date)``.
+    returned, ready for an equi-join on ``(transport_mode, date)``.
     """
     modes = lines.select("line_id", "transport_mode")
-    closed = (intervals.where(F.col("end_time") > F.col("start_time"))
-              .join(modes, "line_id", "inner"))
-    events = (closed.select("transport_mode", F.col("start_time").alias("at"),
-                            F.lit(1).alias("delta"))
-              .unionByName(closed.select("transport_mode", F.col("end_time").alias("at"),
-                                         F.lit(-1).alias("delta")))
-              .groupBy("transport_mode", "at").agg(F.sum("delta").alias("delta")))
-    w = Window.partitionBy("transport_mode").orderBy("at")
-    segments = (events
-                .withColumn("disrupted_lines", F.sum("delta").over(
-                    w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-                .withColumn("seg_end", F.lead("at").over(w))
-                .where((F.col("disrupted_lines") > 0) & F.col("seg_end").isNotNull())
-                .select("transport_mode", F.col("at").alias("seg_start"), "seg_end",
-                        F.col("disrupted_lines").cast("long")))
-    return segments.withColumn("date", F.explode(_days_covered(F.col("seg_start"),
-                                                               F.col("seg_end"))))
+    parts = (intervals.where(F.col("end_time") > F.col("start_time"))
+             .join(modes, "line_id", "inner")
+             .withColumn("date", F.explode(_days_covered(F.col("start_time"), F.col("end_time")))))
+    start = F.greatest("start_time", F.col("date").cast("timestamp"))
+    end = F.least("end_time", F.date_add("date", 1).cast("timestamp"))
+    edges = F.array(F.struct(start.alias("at"), F.lit(1).alias("delta")),
+                    F.struct(end.alias("at"), F.lit(-1).alias("delta")))
+    events = (parts.select("transport_mode", "date", F.inline(edges))
+              .groupBy("transport_mode", "date", "at").agg(F.sum("delta").alias("delta")))
+    w = Window.partitionBy("transport_mode", "date").orderBy("at")
+    return (events
+            .withColumn("disrupted_lines", F.sum("delta").over(
+                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+            .withColumn("seg_end", F.lead("at").over(w))
+            .where((F.col("disrupted_lines") > 0) & F.col("seg_end").isNotNull())
+            .select("transport_mode", "date", F.col("at").alias("seg_start"), "seg_end",
+                    F.col("disrupted_lines").cast("long")))
 
 
 def journeys_during_disruption(journeys: DataFrame, segments: DataFrame) -> DataFrame:
@@ -124,13 +150,11 @@ def journeys_during_disruption(journeys: DataFrame, segments: DataFrame) -> Data
 
 def status_transitions(decoded: DataFrame) -> DataFrame:
     """One event each time a line's status differs from its previous record."""
-    recs = (decoded.where(F.col("line_id").isNotNull() & F.col("status").isNotNull())
-            .select("line_id", "event_time", "status").distinct())
-    w = Window.partitionBy("line_id").orderBy("event_time", "status")
-    return (recs.withColumn("previous_status", F.lag("status").over(w))
-            .where(F.col("previous_status").isNotNull()
-                   & (F.col("previous_status") != F.col("status")))
-            .select("line_id", "event_time", "previous_status", "status"))
+    recs = decoded.select("line_id", "event_time", "status").distinct()
+    return (_status_runs(recs, "event_time", "status")
+            .where(F.col("before") != F.col("status"))
+            .select("line_id", F.col("start_time").alias("event_time"),
+                    F.col("before").alias("previous_status"), "status"))
 
 
 def arrival_lag_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:

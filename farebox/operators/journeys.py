@@ -93,10 +93,11 @@ def daily_mode_trend(journeys: DataFrame) -> DataFrame:
     The average window is a range over day numbers, so days without
     journeys count as zero; each mode's window sees one row per active day.
     """
-    daily = (journeys.where(F.col("timestamp").isNotNull())
-             .groupBy(F.to_date("timestamp").alias("date"),
-                      clean_mode(F.col("transport_mode")).alias("transport_mode"))
-             .agg(F.count(F.lit(1)).alias("journey_count")))
+    stored = (journeys.where(F.col("timestamp").isNotNull())
+              .groupBy(F.to_date("timestamp").alias("date"), "transport_mode")
+              .agg(F.count(F.lit(1)).alias("n")))
+    daily = (stored.groupBy("date", clean_mode(F.col("transport_mode")).alias("transport_mode"))
+             .agg(F.sum("n").alias("journey_count")))
     week = (Window.partitionBy("transport_mode")
             .orderBy(F.unix_date("date")).rangeBetween(-6, 0))
     return daily.withColumn("avg_7d", F.sum("journey_count").over(week) / F.lit(7.0))

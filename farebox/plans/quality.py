@@ -54,19 +54,25 @@ def dq_threshold_alerts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.threshold_alerts(metrics, read_table(spark, tables_dir, "quality_thresholds"))
 
 
-def _payload(spark: SparkSession, tables_dir: str, thresholds: DataFrame) -> DataFrame:
+def _store_metrics(spark: SparkSession, tables_dir: str, root: str) -> tuple[DataFrame, DataFrame]:
+    """The metric row and the mode histogram, written under ``root`` and read back.
+
+    The journeys are scanned once for each; whatever is made of them reads the
+    small stored results.
+    """
     journeys = _journeys(spark, tables_dir)
-    wide = Q.suite_metrics_wide(journeys, utc_timestamp(AS_OF))
-    alerts = Q.threshold_alerts(Q.to_metric_rows(wide), thresholds)
-    return Q.alert_payload(alerts, wide, Q.value_distribution(journeys))
+    Q.suite_metrics_wide(journeys, utc_timestamp(AS_OF)).write.parquet(f"{root}/metric_row")
+    Q.value_distribution(journeys).write.parquet(f"{root}/distribution")
+    return spark.read.parquet(f"{root}/metric_row"), spark.read.parquet(f"{root}/distribution")
 
 
 def dq_alert_payload(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The alert message of the quality run, appended to an alert outbox."""
-    outbox = f"{run_folder(spark, 'dq_alert_payload')}/alert_outbox"
-    thresholds = read_table(spark, tables_dir, "quality_thresholds")
-    _payload(spark, tables_dir, thresholds).write.mode("append").json(outbox)
-    return spark.read.schema("payload string").json(outbox)
+    root = run_folder(spark, "dq_alert_payload")
+    wide, distribution = _store_metrics(spark, tables_dir, root)
+    alerts = Q.threshold_alerts(Q.to_metric_rows(wide), read_table(spark, tables_dir, "quality_thresholds"))
+    Q.alert_payload(alerts, wide, distribution).write.mode("append").json(f"{root}/alert_outbox")
+    return spark.read.schema("payload string").json(f"{root}/alert_outbox")
 
 
 def dq_metric_export(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,24 +89,13 @@ def dq_daily_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The whole quality run: metrics, histogram, alerts, outbox and metric store.
-
-    The journeys are scanned twice: once for the eight numeric metrics (one
-    aggregation) and once for the mode histogram. The metric row is written
-    to the metric store first and everything else reads that small table, so
-    no aggregation runs twice.
-    """
+    """The whole quality run: metrics, histogram, alerts, outbox and metric store."""
     root = run_folder(spark, "dq_suite")
-    journeys = _journeys(spark, tables_dir)
-    wide = Q.suite_metrics_wide(journeys, utc_timestamp(AS_OF))
-    wide.write.mode("overwrite").parquet(f"{root}/metric_row")
-    stored_wide = spark.read.parquet(f"{root}/metric_row")
-    Q.value_distribution(journeys).write.mode("overwrite").parquet(f"{root}/distribution")
-    distribution = spark.read.parquet(f"{root}/distribution")
-    metrics = Q.to_metric_rows(stored_wide)
+    wide, distribution = _store_metrics(spark, tables_dir, root)
+    metrics = Q.to_metric_rows(wide)
     Q.metric_export(metrics).write.mode("append").parquet(f"{root}/metric_store")
     alerts = Q.threshold_alerts(metrics, Q.thresholds_frame(spark))
-    Q.alert_payload(alerts, stored_wide, distribution).write.mode("append").json(
+    Q.alert_payload(alerts, wide, distribution).write.mode("append").json(
         f"{root}/alert_outbox")
     return (spark.read.parquet(f"{root}/metric_store")
             .select("metric", F.col("value").cast("double").alias("value")))

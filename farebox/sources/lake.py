@@ -53,26 +53,12 @@ def write_journey_lake(journeys: DataFrame, lake_path: str, rejects_path: str |
 
 
 def read_lake(spark: SparkSession, lake_path: str) -> DataFrame:
-    """Read the journey lake with the fixed schema (partition columns typed)."""
-    return spark.read.schema(JOURNEY_SCHEMA).parquet(lake_path).select(*JOURNEY_COLUMNS)
-
+    """Read the journey lake with the fixed schema (partition columns typed).
 
-def read_journeys_any_layout(spark: SparkSession, path: str) -> DataFrame:
-    """Read journey files written under older and newer layouts together.
-
-    Footers are merged so every file contributes its columns; columns a file
-    lacks read as NULL, and every column is cast to the current journey type
-    (so an older int that became long, or similar widening, lines up).
+    Columns that files of an older layout lack read as NULL. No footers are
+    merged to plan the scan.
     """
-    raw = spark.read.option("mergeSchema", "true").parquet(path)
-    present = set(raw.columns)
-    cols = []
-    for field in JOURNEY_SCHEMA.fields:
-        if field.name in present:
-            cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-        else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return raw.select(*cols)
+    return spark.read.schema(JOURNEY_SCHEMA).parquet(lake_path).select(*JOURNEY_COLUMNS)
 
 
 def register_partitioned_table(spark: SparkSession, table: str, location: str,

@@ -13,6 +13,7 @@ from farebox.plans import feeds, lake
 from farebox.schemas import JOURNEY_DATA_COLUMNS, JOURNEY_SCHEMA
 from farebox.sources import lake as L
 from farebox.sources.landed_csv import read_csv_folder
+from farebox.sources.tables import parquet_journey_scan
 
 UTC = dt.timezone.utc
 
@@ -107,3 +108,13 @@ def test_last_published_report_stands_whole(spark):
     assert sorted((r.report_id, r.reason) for r in unknown.collect()) == [(4, "unknown_line"), (5, "unknown_station")]
     figures = P.line_kpis(standing, lines).first()
     assert (figures.reports, figures.service_pct, figures.mean_delay) == (2, 50.0, 10.0)
+
+
+def test_files_of_an_older_layout_read_their_missing_columns_as_null(spark, sf0001, scratch):
+    journeys = parquet_journey_scan(spark, sf0001)
+    journeys.drop("is_peak", "day_of_week").write.parquet(f"{scratch}/lake/layout=old")
+    journeys.write.parquet(f"{scratch}/lake/layout=new")
+    both = L.read_lake(spark, f"{scratch}/lake")
+    assert both.schema.simpleString() == journeys.schema.simpleString()
+    assert both.count() == 2 * journeys.count()
+    assert both.where("day_of_week IS NOT NULL").count() == journeys.where("day_of_week IS NOT NULL").count()
