@@ -1,8 +1,8 @@
 """Finding personal data by form, and by the company it keeps.
 
 E-mail addresses, IP addresses, payment cards and phone numbers that are well
-formed are found by their form and serve as seeds. The words around seeds
-become patterns. Patterns and the identifiers they surround make up a graph,
+formed are found by their form and serve as seeds. So are cards and phone numbers that
+stand right next to another number. The words around seeds become patterns. Patterns and the identifiers they surround make up a graph,
 on which Spark scores patterns by how many of their identifiers are known and
 identifiers by the patterns that surround them, in turns. Numbers and
 addresses of no known form that stand in high-confidence patterns are then
@@ -34,13 +34,18 @@ _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _DIGIT = re.compile(r"[0-9]")
+_DIGITS = re.compile(r"[0-9]+")
+#: Sizes of the groups in which a card's digits are written, if not as one.
+_CARD_GROUPS = frozenset([(4, 4, 4, 4), (4, 6, 5), (4, 6, 4), (4, 4, 4, 4, 3), (4, 3, 3, 3), (8, 8), (6, 13)])
 #: What may be an identifier though its form is not a known one.
 _NUMBER = re.compile(r"\(?[0-9](?:[ ().-]{0,2}[0-9])+")
+#: What may be one in a row of numbers that is too long for a single one.
+_PIECE = re.compile(r"(?<![0-9])(?:[0-9]{4}(?:[ -][0-9]{4}){3}|[0-9]{7,19})(?![0-9])")
 _ADDRESS = re.compile(r"(?<![^\s<(\[\"':=,;])[^\s@<(\[\"':=,;]++@[^\s@>)\]\"',;]++")
 _WORD = re.compile(r"[^\s]+")
 
 _SPAN = "struct<kind:string,start:long,end:long>"
-SCAN = (f"row long, doc_id long, text_hash long, base array<{_SPAN}>,"
+SCAN = (f"row long, doc_id long, text_hash long, base array<{_SPAN}>, beside array<{_SPAN}>,"
         " seen array<struct<kind:string,start:long,end:long,value:string,patterns:array<string>>>")
 
 
@@ -50,6 +55,11 @@ def passes_luhn(digits: str) -> bool:
     return total % 10 == 0
 
 
+def _is_card(number: str) -> bool:
+    digits = number.replace(" ", "").replace("-", "")
+    return 13 <= len(digits) <= 19 and passes_luhn(digits)
+
+
 def well_formed(text: str) -> list[tuple[str, int, int]]:
     """Kind, start and end of all identifiers of known form, by kind and start.
 
@@ -72,8 +82,7 @@ def well_formed(text: str) -> list[tuple[str, int, int]]:
         if all(len(x) <= 3 and int(x or 0) <= 255 for x in (y.lstrip("0") for y in m[0].split("."))):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
-        digits = m[0].replace(" ", "").replace("-", "")
-        if 13 <= len(digits) <= 19 and passes_luhn(digits):
+        if _is_card(m[0]):
             found.append(("card", *m.span()))
     for m in _PHONE.finditer(text):
         if 9 <= len(_DIGIT.findall(m[0])) <= 15:
@@ -81,6 +90,71 @@ def well_formed(text: str) -> list[tuple[str, int, int]]:
     return found
 
 
+def _blanked(text: str, spans: list[tuple[str, int, int]]) -> str:
+    """``text`` with line ends in place of all characters of ``spans``."""
+    parts, at = [], 0
+    for start, end in sorted((a, b) for _, a, b in spans):
+        if end > at:
+            start = max(start, at)
+            parts += [text[at:start], "\n" * (end - start)]
+            at = end
+    return "".join([*parts, text[at:]])
+
+
+def _cards_in_row(text: str, groups: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The cards among groups of digits that follow each other.
+
+    Where a row can be read in several ways, cards are taken from left to
+    right, and then every other reading that these do not cover in full.
+    """
+    readings = []
+    for i in range(len(groups)):
+        for j in range(i + 1, min(i + 5, len(groups)) + 1):
+            sizes = tuple(b - a for a, b in groups[i:j])
+            if (j == i + 1 or sizes in _CARD_GROUPS) and _is_card(text[groups[i][0]:groups[j - 1][1]]):
+                readings.append((i, j))
+    first, covered, at = set(), set(), 0
+    for i, j in readings:
+        if i >= at:
+            first.add((i, j))
+            covered.update(range(i, j))
+            at = j
+    return [(groups[i][0], groups[j - 1][1]) for i, j in readings
+            if (i, j) in first or not covered.issuperset(range(i, j))]
+
+
+def beside_numbers(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[str, int, int]]:
+    """Cards and phone numbers that ``well_formed`` misses because another number stands next to them.
+
+    ``spans`` is what it found in ``text``; the result overlaps none of it. A
+    phone number ends before a card that follows it, or else takes as many
+    groups of digits as its country code allows.
+    """
+    if not _DIGIT.search(text):
+        return []
+    rest = _blanked(text, spans)
+    cards = []
+    for m in _CARD.finditer(rest):
+        if len(m[0]) >= 13:
+            cards += [m.span()] if _is_card(m[0]) else _cards_in_row(
+                rest, [x.span() for x in _DIGITS.finditer(rest, *m.span())])
+    starts = {a for a, _ in cards}
+    phones = []
+    for m in _PHONE.finditer(rest):
+        groups = [x.span() for x in _DIGITS.finditer(rest, *m.span())]
+        most = 11 if m[0][1] in "17" else 15
+        count, best = 0, (False, 0)
+        for (start, end), (following, _) in zip(groups, [*groups[1:], (-1, -1)]):
+            count += end - start
+            if count > most:
+                break
+            if count >= 9:
+                best = max(best, (following in starts, end))
+        if best[1]:
+            phones.append((m.start(), best[1]))
+    return [("card", *x) for x in cards] + [("phone", *x) for x in phones]
+
+
 def _surroundings(text: str, start: int, end: int) -> list[str]:
     """The patterns an identifier stands in: its neighbouring words, digits blurred."""
     def blurred(words: list[str]) -> str:
@@ -94,21 +168,29 @@ def _surroundings(text: str, start: int, end: int) -> list[str]:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     row = TaskContext.get().partitionId() << 40
     for batch in text_slices(batches, "text"):
-        base, seen = [], []
+        base, beside, seen = [], [], []
         for text in batch.column("text").to_pylist():
-            spans = well_formed(text or "")
-            base.append([dict(zip(("kind", "start", "end"), x)) for x in spans])
-            taken = sorted((a, b) for _, a, b in spans)
+            text = text or ""
+            spans = well_formed(text)
+            more = beside_numbers(text, spans)
+            for column, found in ((base, spans), (beside, more)):
+                column.append([dict(zip(("kind", "start", "end"), x)) for x in found])
+            spans += more
             others = []
-            if text and "@" in text:
-                others += [m.span() for m in _ADDRESS.finditer(text)]
-            if text and _DIGIT.search(text):
-                others += [m.span() for m in _NUMBER.finditer(text)
-                           if 7 <= len(_DIGIT.findall(m[0])) <= 19]
+            if "@" in text or _DIGIT.search(text):
+                rest = _blanked(text, spans)
+                others += [m.span() for m in _ADDRESS.finditer(rest)] if "@" in rest else []
+                for m in _NUMBER.finditer(rest):
+                    count = len(_DIGIT.findall(m[0]))
+                    if 7 <= count <= 19:
+                        others.append(m.span())
+                    elif count > 19:
+                        others += [x.span() for x in _PIECE.finditer(rest, *m.span())]
+            at = 0
             for a, b in sorted(others):
-                if not any(a < y and x < b for x, y in taken):
+                if a >= at:
                     spans.append((None, a, b))
-                    taken.append((a, b))
+                    at = b
             seen.append([{"kind": k, "start": a, "end": b, "value": text[a:b].lower(),
                           "patterns": _surroundings(text, a, b)} for k, a, b in spans])
         kinds = [pa.int64(), pa.int64()]
@@ -116,8 +198,9 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         full = pa.struct([*span, ("value", pa.string()), ("patterns", pa.list_(pa.string()))])
         yield pa.RecordBatch.from_arrays(
             [pa.array(range(row, row + batch.num_rows), kinds[0]), batch.column("doc_id"),
-             batch.column("text_hash"), pa.array(base, pa.list_(span)), pa.array(seen, pa.list_(full))],
-            ["row", "doc_id", "text_hash", "base", "seen"])
+             batch.column("text_hash"), pa.array(base, pa.list_(span)),
+             pa.array(beside, pa.list_(span)), pa.array(seen, pa.list_(full))],
+            ["row", "doc_id", "text_hash", "base", "beside", "seen"])
         row += batch.num_rows
 
 
@@ -130,8 +213,8 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     """Where personal data lies in the ``text`` of each row of ``docs``.
 
     Returns ``doc_id``, ``text_hash`` (xxhash64 of the text), ``base``, the
-    spans of known form, and ``discovered``, those found by their surroundings
-    alone. Both are arrays of ``kind``, ``start`` and ``end`` (characters, end
+    spans of known form, and ``discovered``, those found next to other numbers
+    or by their surroundings alone. Both are arrays of ``kind``, ``start`` and ``end`` (characters, end
     excluded), ordered by kind as in ``KINDS`` and by start; discovered spans
     overlap no base span. NULL and empty texts have none, repeated rows each
     give a row.
@@ -171,17 +254,19 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
      .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("discovered"))
      .write.parquet(f"{folder}/discovered"))
     none = F.expr(f"cast(array() AS array<{_SPAN}>)")
-    ordered = F.concat(*[F.sort_array(of_kind("discovered", k)) for k in KINDS])
-    return (scan.select("row", "doc_id", "text_hash", "base")
+    both = F.concat("beside", F.coalesce("discovered", none))
+    ordered = F.concat(*[F.sort_array(of_kind(both, k)) for k in KINDS])
+    return (scan.select("row", "doc_id", "text_hash", "base", "beside")
             .join(spark.read.parquet(f"{folder}/discovered"), "row", "left")
-            .select("doc_id", "text_hash", "base", F.coalesce(ordered, none).alias("discovered")))
+            .select("doc_id", "text_hash", "base", ordered.alias("discovered")))
 
 
 def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches, "text"):
         texts = []
         for text, more in zip(batch.column("text").to_pylist(), batch.column("_discovered").to_pylist()):
-            spans = well_formed(text or "") + [(x["kind"], x["start"], x["end"]) for x in more or []]
+            spans = well_formed(text or "")
+            spans += beside_numbers(text or "", spans) + [(x["kind"], x["start"], x["end"]) for x in more or []]
             parts, at = [], 0
             for start, end, kind in sorted((a, b, k) for k, a, b in spans):
                 if start >= at:

@@ -6,7 +6,7 @@ import numpy as np
 
 from farebox.llm.chat_perspectives import rotate_perspectives
 from farebox.llm.html_text import visible_text
-from farebox.llm.personal_data import find_personal_data, mask_personal_data, well_formed
+from farebox.llm.personal_data import beside_numbers, find_personal_data, mask_personal_data, well_formed
 from farebox.llm.vector_search import nearest_vectors
 from tests.llm.samples import DOC_SCHEMA, documents, odd_rows
 
@@ -38,6 +38,25 @@ def test_well_formed_identifiers():
     assert well_formed("no. 4111 1111 1111 1111") == [("card", 4, 23)] and not well_formed("4111 1111 1111 1112")
 
 
+def test_numbers_side_by_side(spark):
+    # All cards and phone numbers here are made up for the test.
+    cases = {
+        "a 4111111111111111 5500005555555559 b": ["4111111111111111", "5500005555555559"],
+        "a 4111 1111 1111 1111 5500-0055-5555-5559 b": ["4111 1111 1111 1111", "5500-0055-5555-5559"],
+        "a 4111 1111 1111 1111 123 b": ["4111 1111 1111 1111"],
+        "a +1 (826) 555-4081 190.137.223.204 b": ["+1 (826) 555-4081"],
+        "a +33 1 23 45 67 89 4111 1111 1111 1111 b": ["4111 1111 1111 1111", "+33 1 23 45 67 89"],
+        "a 4111111111111112 1234567 b": [], "4111 1111 1111 1112": [], "no number": []}
+    for text, expected in cases.items():
+        assert [text[a:b] for _, a, b in beside_numbers(text, well_formed(text))] == expected
+    rows = documents(spark, [*enumerate(cases), (None, next(iter(cases)))])
+    found = {r.doc_id: r for r in find_personal_data(rows).collect()}
+    assert [(x.kind, x.start, x.end) for x in found[0].discovered] == [("card", 2, 18), ("card", 19, 35)]
+    assert not found[0].base and [x.kind for x in found[3].base] == ["ip"]
+    masked = {r.doc_id: r.text for r in mask_personal_data(rows).collect()}
+    assert masked[0] == masked[None] == masked[1] == "a [CARD] [CARD] b" and masked[3] == "a [PHONE] [IP] b"
+
+
 def test_surroundings_discover_a_mistyped_card(spark):
     rows = [(i, f"Please charge card number 4{i:014d}{x} today") for i in range(30) for x in range(10)
             if [k for k, _, _ in well_formed(f"4{i:014d}{x}")] == ["card"]]
