@@ -207,12 +207,25 @@ def _lay_out(element: Element, lines: _Lines) -> None:
         lines.end_line(apart)
 
 
+def _table_children(part: Element) -> Iterator[Element | str]:
+    """What a table, row group or row holds. A form there encloses nothing, as in browsers."""
+    for child in part.children:
+        if isinstance(child, Element) and child.tag == "form":
+            yield from _table_children(child)
+        else:
+            yield child
+
+
 def _lay_out_table(table: Element, lines: _Lines) -> None:
     rows, below = [], {}
-    groups = [table, *(x for x in table.children if isinstance(x, Element) and x.visible()
-                       and x.tag in ("thead", "tbody", "tfoot"))]
-    loose = [x for x in table.children if not isinstance(x, Element)
-             or x.tag not in ("thead", "tbody", "tfoot", "tr", "td", "th", "colgroup")]
+    groups = [[]]
+    for child in _table_children(table):
+        if isinstance(child, Element) and child.tag in ("thead", "tbody", "tfoot"):
+            groups += [list(_table_children(child)) if child.visible() else [], []]
+        else:
+            groups[-1].append(child)
+    loose = [x for group in groups for x in group
+             if not isinstance(x, Element) or x.tag not in ("tr", "td", "th", "colgroup")]
     for child in loose:
         if isinstance(child, str):
             lines.words(child)
@@ -220,11 +233,11 @@ def _lay_out_table(table: Element, lines: _Lines) -> None:
             _lay_out(child, lines)
     lines.end_line()
     for group in groups:
-        bare = [x for x in group.children if isinstance(x, Element) and x.tag in ("td", "th")]
-        found = [x for x in group.children if isinstance(x, Element) and x.tag == "tr" and x.visible()]
-        for row in ([Element("tr", {})] if bare else []) + found:
+        bare = [x for x in group if isinstance(x, Element) and x.tag in ("td", "th")]
+        found = [_table_children(x) for x in group if isinstance(x, Element) and x.tag == "tr" and x.visible()]
+        for row in ([bare] if bare else []) + found:
             cells, column = {}, 0
-            for cell in row.children or bare:
+            for cell in row:
                 if isinstance(cell, str) or not cell.visible():
                     if isinstance(cell, str) and not cell.isspace():
                         cells.setdefault(column, []).append(_SPACE.sub(" ", cell).strip())

@@ -89,3 +89,9 @@ def test_page_layout():
     assert visible_text(page) == ("Top\n\nOne & two\n\nThree\nfour\n\n- a\n- b\n\n  1. c\n\n"
                                   "Name     Age\nAl       7\nBarbara  12\n\na < b")
     assert visible_text(None) == visible_text("") == "" and "x" in visible_text("<div>" * 5000 + "x")
+
+
+def test_tables_keep_forms_and_loose_content():
+    assert visible_text("<table><tbody><form><tr><td>text</td></tr></form></tbody></table>") == "text"
+    assert visible_text("<table><form><tbody><tr><td>a<td>b</tr></form><tr><form><td>c<td>d</form></table>") == "a  b\nc  d"
+    assert visible_text("<table><thead>loose<tbody><div>block</div><tr><td>cell</table>") == "loose\nblock\ncell"
