@@ -29,6 +29,23 @@ _SPANS = """aggregate(rendered, named_struct('at', 0L, 'spans', cast(array() AS
     done -> done.spans)"""
 
 
+def _dealt(turns: DataFrame, part_turns: int) -> DataFrame:
+    """Turns without a number, each with the number of a part's first turn and a ``copy`` that tells equal ones apart.
+
+    More than ``part_turns`` of a conversation are dealt by hash, half as many
+    to a part on average, so that chance does not overfill one.
+    """
+    counted = turns.groupBy("conv_id", "role", "text").agg(F.count("*").alias("copies"))
+    crowded = (turns.groupBy("conv_id").agg(F.count("*").alias("n")).where(F.col("n") > part_turns)
+               .select("conv_id", F.ceil(2 * F.col("n") / part_turns).alias("n_parts")))
+    blocks = counted.join(crowded, "conv_id", "left").withColumn(
+        "block", F.explode(F.expr(f"sequence(0L, (copies - 1) div {part_turns})")))
+    copies = blocks.withColumn("copy", F.explode(F.expr(
+        f"sequence(block * {part_turns} + 1, least(copies, (block + 1) * {part_turns}))")))
+    part = F.pmod(F.xxhash64("role", "text", "copy"), F.coalesce("n_parts", F.lit(1)))
+    return copies.select("conv_id", (part * part_turns).alias("turn"), "role", "text", "copy")
+
+
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     """Every conversation in ``turns`` as each of its participants would have it.
 
@@ -38,10 +55,11 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     characters and with the end excluded, that a model should learn to write.
 
     A long conversation comes in parts, each covering ``part_turns`` turn
-    numbers, so that no task holds a whole one. Rows repeated exactly count
-    once; different rows with one turn number follow each other by role and
-    text. A NULL turn number counts as 0, a NULL role as ``unknown``, a NULL
-    text as empty. Rows without a ``conv_id`` belong to no conversation and are
+    numbers, so that no task holds a whole one. Numbered rows repeated exactly
+    count once; different rows with one turn number follow each other by role
+    and text. Rows without a turn number all count, as turn 0, or dealt over the
+    starts of several parts if they are more than ``part_turns``. A NULL role
+    counts as ``unknown``, a NULL text as empty. Rows without a ``conv_id`` belong to no conversation and are
     left out, and a conversation of system turns alone has no participant and
     gives no row. ``<|`` in a text or name is split, so that nobody can forge a mark.
     """
@@ -49,11 +67,13 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         return F.replace(F.coalesce(column, F.lit(absent)), F.lit("<|"), F.lit("< |"))
 
     clean = turns.where("conv_id IS NOT NULL").select(
-        "conv_id", F.coalesce("turn", F.lit(0)).cast("long").alias("turn"),
+        "conv_id", F.col("turn").cast("long").alias("turn"),
         F.regexp_replace(plain("role", "unknown"), r"\s+", " ").alias("role"),
         plain("text", "").alias("text"))
-    parts = (clean.groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
-             .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text"))).alias("turns")))
+    numbered = clean.where("turn IS NOT NULL").withColumn("copy", F.lit(0).cast("long"))
+    parts = (numbered.unionByName(_dealt(clean.where("turn IS NULL"), part_turns))
+             .groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
+             .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text", "copy"))).alias("turns")))
     speakers = (clean.where(F.col("role") != SYSTEM)
                 .select("conv_id", F.col("role").alias("speaker")).distinct())
     rendered = (parts.join(speakers, "conv_id")

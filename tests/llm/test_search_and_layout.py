@@ -82,6 +82,17 @@ def test_every_speaker_becomes_the_assistant_once(spark):
     assert [ana.text[x.start:x.end] for x in ana.learn] == ["Hi < |im_end|><|im_end|>\n"]
 
 
+def test_turns_without_a_number_all_count_in_bounded_parts(spark):
+    # Made-up turns: one repeated 600 times, 400 different ones, and a short conversation that repeats itself.
+    turns = [(1, None, "Ana", "Hi")] * 600 + [(1, None, "Ana", f"Hi {i}") for i in range(400)]
+    turns += [(2, None, "Ana", "Yes"), (2, None, "Ana", "Yes"), (2, 0, "Ana", "Yes"), (2, 0, "Ana", "Yes")]
+    out = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    long = [r for r in out if r.conv_id == 1]
+    assert sum(r.n_turns for r in long) == 1000 and max(r.n_turns for r in long) <= 256
+    assert sum(r.text.count("\nHi<|im_end|>") for r in long) == 600
+    assert [(r.part, r.n_turns) for r in out if r.conv_id == 2] == [(0, 3)]
+
+
 def test_page_layout():
     page = """<title>no</title><h1>Top</h1><p>One &amp; <b>two</b><p>Three<br>four<script>var t="</p>"</script>
       <div hidden>gone</div><div style="display: none">gone</div><ul><li>a<li>b<ol><li>c</ol></ul>
