@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm import (
+    centroid_clusters,
     chat_perspectives,
     hidden_markov,
     html_text,
@@ -21,6 +22,7 @@ from farebox.llm import (
     personal_data,
     quality_rules,
     segmentation,
+    toxicity,
     vector_search,
 )
 from farebox.session import run_folder
@@ -109,3 +111,17 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How probable each document is to a language model trained on four fifths of them."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     return hidden_markov.score_texts(read_table(spark, tables_dir, "documents"), held_out)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, learned from the labels of four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = toxicity.fit_toxicity(docs, read_table(spark, tables_dir, "labels").where(~held_out))
+    return toxicity.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def clustered_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest of sixteen centroids for every vector."""
+    return centroid_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
