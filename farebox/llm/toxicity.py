@@ -34,6 +34,8 @@ PIECE = 32
 #: Bits of the number that stands for a subsequence.
 BITS = 20
 LANDMARKS = 400
+#: A letter that no word holds.
+STRANGE = "\uffff"
 #: Words that the machine is fitted on: the most telling ones, and others chosen by hash.
 TELLING_WORDS, OTHER_WORDS = 2_000, 20_000
 
@@ -43,27 +45,32 @@ _PICKS = [(back, SKIP_COST ** (back[-1] + 1 - letters))
 
 
 def _subsequences(strings: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For every subsequence of every string: the string's place, the subsequence's number, what it counts.
+    """The string's place, the number and the worth of each distinct subsequence of each string.
 
-    Counts are scaled by the string's length, so that a string is about 1 like itself.
+    Worths are scaled so that every string is exactly 1 like itself.
     """
     lengths = np.array([len(s) for s in strings], np.int64)
     letters = np.frombuffer("".join(strings).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    ends = np.cumsum(lengths)
-    owner, start = np.repeat(np.arange(len(strings)), lengths), np.repeat(ends - lengths, lengths)
-    place = np.arange(len(letters)) - start
-    own = np.sqrt(sum(worth ** 2 * np.maximum(lengths - back[-1], 0) for back, worth in _PICKS))
-    scale = 1 / np.where(own > 0, own, 1)
-    found = []
+    owner = np.repeat(np.arange(len(strings), dtype=np.uint64), lengths)
+    place = np.arange(len(letters)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
+    keys, worths = [], []
     for back, worth in _PICKS:
         last = np.flatnonzero(place >= back[-1])
-        number = letters[last] + np.uint64(len(back) << 32)
+        number = letters[last]
         for distance in back:
             number = number * np.uint64(0x9E3779B97F4A7C15) + letters[last - distance]
             number ^= number >> np.uint64(29)
         number = number * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - BITS)
-        found.append((owner[last], number.astype(np.int64), worth * scale[owner[last]]))
-    return tuple(np.concatenate(x) for x in zip(*found))
+        keys.append(owner[last] << np.uint64(BITS) | number)
+        worths.append(np.full(len(last), worth))
+    key, worth = np.concatenate(keys).astype(np.int64), np.concatenate(worths)
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=-1))
+    worth = np.add.reduceat(worth[order], first) if len(first) else worth
+    owner, number = key[first] >> BITS, key[first] & (1 << BITS) - 1
+    own = np.sqrt(np.bincount(owner, worth ** 2, len(strings)))
+    return owner, number, worth / own[owner]
 
 
 @dataclass(frozen=True)
@@ -131,7 +138,11 @@ def _sentence_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
 
 
 def _fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, telling: np.ndarray) -> ToxicityModel:
-    """Fit squared hinge losses by Newton steps, in the space that the landmarks span."""
+    """Fit squared hinge losses by Newton steps, in the space that the landmarks span.
+
+    The most telling words are also shown with a strange letter put in at each
+    place, all together as often as the word itself.
+    """
     rng = np.random.default_rng(5)
     best = np.argsort(-telling, kind="stable")[:LANDMARKS // 2]
     chosen = np.union1d(best, rng.choice(len(words), min(LANDMARKS // 2, len(words)), replace=False))
@@ -142,6 +153,11 @@ def _fit_machine(words: list[str], toxic: np.ndarray, clean: np.ndarray, telling
     values, vectors = np.linalg.eigh(landmarks @ landmarks.T)
     real = values > 1e-4 * max(values[-1], 1e-12)
     spanned = landmarks.T @ (vectors[:, real] / np.sqrt(values[real]))
+    altered = [(i, words[i][:at] + STRANGE + words[i][at:]) for i in best for at in range(1, len(words[i]))]
+    source = np.array([i for i, _ in altered], np.int64)
+    share = 1 / np.maximum(np.array([len(words[i]) - 1 for i in source]), 1)
+    words = words + [w for _, w in altered]
+    toxic, clean = (np.concatenate([x, x[source] * share]) for x in (toxic, clean))
     rows = np.ones((len(words), spanned.shape[1] + 1))
     for start in range(0, len(words), 250):
         owner, number, worth = _subsequences(words[start:start + 250])

@@ -1,6 +1,8 @@
 """Toxicity scores on held-out texts. The words and insults are made up for the test."""
 
 import random
+from collections import Counter
+from itertools import combinations
 
 import numpy as np
 
@@ -49,14 +51,22 @@ def test_altered_insults_are_found_and_clean_texts_left_alone(spark):
 
 def test_likeness_counts_each_shared_subsequence():
     """Against listing every way to pick letters."""
-    from itertools import combinations
-    word = "abcabdéab"
-    expected = sum(toxicity.SKIP_COST ** (2 * (at[-1] - at[0] + 1 - n)) for n, span in toxicity.SPANS.items()
-                   for at in combinations(range(len(word)), n) if at[-1] - at[0] < span)
-    owner, number, worth = toxicity._subsequences(["", word, "x"])
-    assert set(owner) == {1}
-    assert np.isclose((worth ** 2).sum(), 1)
-    assert np.isclose(worth.max() ** -2, expected)
+    def listed(word: str) -> Counter:
+        worth = Counter()
+        for letters, span in toxicity.SPANS.items():
+            for at in combinations(range(len(word)), letters):
+                if at[-1] - at[0] < span:
+                    worth["".join(word[i] for i in at)] += toxicity.SKIP_COST ** (at[-1] - at[0] + 1 - letters)
+        return worth
+
+    strings = ["", "abcabdéab", "x", "aaaaaaa", "bcadbxéa"]
+    found = np.zeros((len(strings), 1 << toxicity.BITS))
+    owner, number, worth = toxicity._subsequences(strings)
+    found[owner, number] = worth
+    for i, a in enumerate(map(listed, strings)):
+        for j, b in enumerate(map(listed, strings)):
+            scale = np.sqrt(sum(v * v for v in a.values()) * sum(v * v for v in b.values())) or 1
+            assert np.isclose(found[i] @ found[j], sum(a[x] * b[x] for x in a) / scale)
 
 
 def test_missing_labels_give_the_share_of_toxic_texts(spark):
