@@ -70,7 +70,12 @@ class PieceLattice:
         self.spelt |= {i: bytes([x]) for x, i in self.bytes.items()}
 
     def best(self, chunk: str, count: int) -> list[tuple[float, list[int]]]:
-        """The ``count`` best segmentations of a chunk, as score and piece ids."""
+        """The ``count`` best segmentations of a chunk, as score and piece ids.
+
+        A place is passed at most ``count`` times, because paths come up best
+        first and all of them go on from it in the same ways. So equally good
+        ways through repeated letters do not multiply.
+        """
         size, pieces = len(chunk), self.pieces
         reach = [0.0] + [-math.inf] * size
         arriving: list[list[tuple[int, float, tuple[int, ...]]]] = [[] for _ in range(size + 1)]
@@ -90,7 +95,7 @@ class PieceLattice:
                 arriving[start + 1].append((start, score, ids))
                 reach[start + 1] = max(reach[start + 1], here + score)
         order, results = itertools.count(), []
-        waiting = [(-reach[size], 0, size, 0.0, None)]
+        waiting, passed = [(-reach[size], 0, size, 0.0, None)], [0] * (size + 1)
         while waiting and len(results) < count:
             _, _, at, behind, path = heapq.heappop(waiting)
             if not at:
@@ -100,6 +105,9 @@ class PieceLattice:
                     path = path[1]
                 results.append((behind, ids))
                 continue
+            passed[at] += 1
+            if passed[at] > count:
+                continue
             for start, score, ids in arriving[at]:
                 heapq.heappush(waiting, (-(reach[start] + behind + score), next(order), start,
                                          behind + score, (ids, path)))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 import os
 import random
+from array import array
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -44,6 +45,16 @@ def test_best_segmentations_match_enumeration(spark):
     assert all(r.decodes for r in best_segmentations(documents(spark, odd_rows(0)), MODEL).collect())
 
 
+def test_repeated_letters_do_not_multiply_choices():
+    pieces = lattice(MODEL)
+    short = SPACE + "a" * 12
+    assert np.allclose([x for x, _ in pieces.best(short, 5)], all_scores(pieces, short)[:5])
+    for text in ("a" * 100_000, "-" * 20_000, "ab" * 20_000):
+        ids, score, others = pieces.segment(text, 4)
+        assert pieces.decode(array("i", ids)) == text and len(others) == 3
+        assert score >= others[0]["score"] >= others[-1]["score"]
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(1)
     states, classes, sizes = 3, np.array([5, 9, 7, 5, 1]), np.array([1, 4])
