@@ -31,8 +31,9 @@ CAPACITY = 4096
 END_ID = 1
 #: Words whose ids a worker remembers between batches before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
-#: A last letter and the ASCII punctuation after it, apostrophes apart.
-TRAILING = r"(\pL)([!-&(-/:-@\[-`{-~]+)$"
+#: A last letter and the ASCII punctuation after it, apostrophes apart. Lower-casing
+#: U+0130 ends it in a mark, which belongs to the punctuation.
+TRAILING = r"([^\PL\x{130}])([!-&(-/:-@\[-`{-~]+)$"
 PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids binary,"
           " block int, rank long")
 
