@@ -30,6 +30,10 @@ PARAGRAPH = frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl pre blockquote table figure"
 BLOCK = PARAGRAPH | frozenset(
     "html body address article aside details dialog dd div dt fieldset figcaption footer form header"
     " hgroup hr legend li main menu nav option optgroup search section summary tr caption".split())
+CELLS = frozenset("td th caption".split())
+TABLE_PARTS = CELLS | frozenset("table thead tbody tfoot tr colgroup".split())
+#: Elements whose line breaks and blanks count, also inside what they hold.
+SPACED = frozenset("pre textarea xmp".split())
 #: Which open elements a start tag ends, and the elements beyond which it ends none.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}),
@@ -105,7 +109,7 @@ def parse(page: str) -> Element:
             if tag == "br":
                 stack[-1].children.append(Element("br", {}))
             elif tag not in ("html", "body"):
-                close({tag}, {"table"} if tag not in ("table",) and tag not in BLOCK else ())
+                close({tag}, () if tag == "table" else {"table"} if tag in TABLE_PARTS else {"table", *CELLS})
             continue
         if tag == "html" or tag == "body":
             close({"head"}, ())
@@ -167,21 +171,24 @@ class _Lines:
         self.prefix = " " * len(self.prefix)
 
 
-def _lay_out(element: Element, lines: _Lines) -> None:
+def _lay_out(element: Element, lines: _Lines, spaced: bool = False) -> None:
+    """Add what an element shows to ``lines``; ``spaced`` keeps line breaks and blanks."""
     tag = element.tag
+    spaced = spaced or tag in SPACED
     apart = 1 if tag in PARAGRAPH else 0
     block = tag in BLOCK
     if block:
         lines.end_line(apart)
     if tag == "table":
-        _lay_out_table(element, lines)
+        _lay_out_table(element, lines, spaced)
         lines.gap = 1
         return
     number = element.number("start", 10 ** 8) if tag == "ol" else 0
-    for child in element.children:
+    for place, child in enumerate(element.children):
         if isinstance(child, str):
-            if tag in ("pre", "textarea", "xmp"):
-                for i, line in enumerate(child.removeprefix("\n").split("\n")):
+            if spaced:
+                first = tag in SPACED and not place
+                for i, line in enumerate((child.removeprefix("\n") if first else child).split("\n")):
                     if i:
                         lines.end_line(keep_empty=True)
                     lines.open.append(line)
@@ -194,7 +201,7 @@ def _lay_out(element: Element, lines: _Lines) -> None:
             continue
         elif child.tag == "li":
             inner = _Lines()
-            _lay_out(child, inner)
+            _lay_out(child, inner, spaced)
             inner.end_line()
             lines.end_line()
             mark = f"{number}. " if tag == "ol" else "- "
@@ -202,7 +209,7 @@ def _lay_out(element: Element, lines: _Lines) -> None:
             for i, line in enumerate(inner.done):
                 lines.put((mark if not i else " " * len(mark)) + line if line else "")
         else:
-            _lay_out(child, lines)
+            _lay_out(child, lines, spaced)
     if block:
         lines.end_line(apart)
 
@@ -216,7 +223,7 @@ def _table_children(part: Element) -> Iterator[Element | str]:
             yield child
 
 
-def _lay_out_table(table: Element, lines: _Lines) -> None:
+def _lay_out_table(table: Element, lines: _Lines, spaced: bool) -> None:
     rows, below = [], {}
     groups = [[]]
     for child in _table_children(table):
@@ -230,7 +237,7 @@ def _lay_out_table(table: Element, lines: _Lines) -> None:
         if isinstance(child, str):
             lines.words(child)
         elif child.visible():
-            _lay_out(child, lines)
+            _lay_out(child, lines, spaced)
     lines.end_line()
     for group in groups:
         bare = [x for x in group if isinstance(x, Element) and x.tag in ("td", "th")]
@@ -245,7 +252,7 @@ def _lay_out_table(table: Element, lines: _Lines) -> None:
                 while below.get(column, 0) > 0:
                     column += 1
                 inner = _Lines()
-                _lay_out(cell, inner)
+                _lay_out(cell, inner, spaced)
                 inner.end_line()
                 cells.setdefault(column, []).extend(inner.done)
                 down, across = cell.number("rowspan", 1000), cell.number("colspan", 100)

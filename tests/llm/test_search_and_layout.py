@@ -106,3 +106,14 @@ def test_tables_keep_forms_and_loose_content():
     assert visible_text("<table><tbody><form><tr><td>text</td></tr></form></tbody></table>") == "text"
     assert visible_text("<table><form><tbody><tr><td>a<td>b</tr></form><tr><form><td>c<td>d</form></table>") == "a  b\nc  d"
     assert visible_text("<table><thead>loose<tbody><div>block</div><tr><td>cell</table>") == "loose\nblock\ncell"
+
+
+def test_code_blocks_keep_lines_and_indents():
+    page = "<p>Run  this:</p><pre>\n<code>for x in y:\n    <b>print</b>(x)\n\ndone</code></pre><p>and  wait</p>"
+    assert visible_text(page) == "Run this:\n\nfor x in y:\n    print(x)\n\ndone\n\nand wait"
+
+
+def test_stray_end_tags_stay_inside_their_cell():
+    for stray in ("</div>", "</p></section>", "</span></ul>", "</form>"):
+        page = f"<div><table><tr><td>a{stray}</td><td>bb</td></tr><tr><td>ccc</td><td>d</td></tr></table></div>end"
+        assert visible_text(page) == "a    bb\nccc  d\n\nend", stray
