@@ -96,6 +96,19 @@ def publish_table(spark: SparkSession, df: DataFrame, table: str, location: str)
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{location}'")
 
 
+def switch_table(spark: SparkSession, df: DataFrame, table: str, location: str) -> None:
+    """Write ``df`` to ``location``, a new folder, and then point ``table`` there.
+
+    Readers see the table as it was or as it is now. A stop before the switch
+    leaves it as it was. The old folder stays, for readers that have begun.
+    """
+    df.write.parquet(location)
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in df.schema.fields)
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({columns}) USING parquet LOCATION '{location}'")
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(table)
+
+
 def export_csv(df: DataFrame, folder: str) -> None:
     """Write a result as header CSV, replacing an earlier export in ``folder``.
 

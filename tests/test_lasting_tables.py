@@ -11,6 +11,7 @@ import pytest
 from farebox.operators import performance as P
 from farebox.plans import feeds, lake
 from farebox.schemas import JOURNEY_DATA_COLUMNS, JOURNEY_SCHEMA
+from farebox.sources import compaction
 from farebox.sources import lake as L
 from farebox.sources.landed_csv import read_csv_folder
 from farebox.sources.tables import parquet_journey_scan
@@ -118,3 +119,44 @@ def test_files_of_an_older_layout_read_their_missing_columns_as_null(spark, sf00
     assert both.schema.simpleString() == journeys.schema.simpleString()
     assert both.count() == 2 * journeys.count()
     assert both.where("day_of_week IS NOT NULL").count() == journeys.where("day_of_week IS NOT NULL").count()
+
+
+class _StopsAfter:
+    """A session that fails at the given partition switch, as a stopped run would."""
+
+    def __init__(self, spark, switches):
+        self._spark, self._left = spark, switches
+
+    def __getattr__(self, name):
+        return getattr(self._spark, name)
+
+    def sql(self, text):
+        if "SET LOCATION" in text:
+            if not self._left:
+                raise RuntimeError("stopped")
+            self._left -= 1
+        return self._spark.sql(text)
+
+
+def test_compaction_keeps_rows_even_when_stopped_midway(spark, scratch, table):
+    schema = _changes(spark, []).drop("change_seq", "op").schema
+    rows = [_journey(f"j{i}", 1 + i % 3, i % 2) for i in range(90)] + [_journey("alone", 9)]
+    for part in range(3):
+        journeys = lake.C.with_date_parts(spark.createDataFrame(rows[part * 31:part * 31 + 31] * 2, schema)).coalesce(1)
+        L.write_partitioned(journeys, f"{scratch}/lake", mode="append")
+    L.register_partitioned_table(spark, table, f"{scratch}/lake")
+    stored = lambda: sorted(spark.table(table).collect(), key=repr)
+    files = lambda: {r.day: r.files for r in compaction.day_files(spark, table).collect()}
+    before, counts = stored(), files()
+    many = [day for day, n in counts.items() if n > 1]
+    assert counts[9] == 1
+    with pytest.raises(RuntimeError, match="stopped"):
+        compaction.compact_days(_StopsAfter(spark, 1), table, f"{scratch}/first")
+    spark.catalog.refreshTable(table)
+    assert stored() == before
+    assert compaction.compact_days(spark, table, f"{scratch}/second") == len(many) - 1
+    assert stored() == before and set(files().values()) == {1}
+    assert compaction.compact_days(spark, table, f"{scratch}/third") == 0
+    # With a smaller target a day keeps as many files as it needs.
+    size = max(r.bytes for r in compaction.day_files(spark, table).collect())
+    assert compaction.compact_days(spark, table, f"{scratch}/fourth", size // 2) == 0
