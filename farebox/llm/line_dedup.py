@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.words import BLANKS
+from farebox.llm.words import unused_name
 from farebox.session import run_folder
 
 MIN_KEY_CHARS = 10
@@ -90,18 +91,17 @@ def drop_repeated_lines(docs: DataFrame, min_key_chars: int = MIN_KEY_CHARS) ->
     or empty text is one empty line and comes back as the empty text. Other
     columns pass through; existing ones named as the counts are replaced.
     """
-    bitmaps = dropped_line_bitmaps(docs, min_key_chars).select(
-        F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"),
-        F.col("dropped").alias("_dropped"))
-    joined = (docs.drop("n_lines", "n_dropped")
-              .join(bitmaps, (F.col("doc_id") == F.col("_id"))
-                    & (F.xxhash64("text") == F.col("_hash")), "left"))
-    kept = F.expr(r"""array_join(filter(split(coalesce(text, ''), '\n', -1), (line, i) ->
-        coalesce(getbit(get(_dropped, cast(i div 64 AS int)), i % 64), 0) = 0), '\n')""")
+    docs = docs.drop("n_lines", "n_dropped")
+    doc_id, text_hash, dropped = (unused_name(docs.columns, x) for x in ("of_doc", "of_text", "dropped_lines"))
+    bitmaps = dropped_line_bitmaps(docs, min_key_chars).toDF(doc_id, text_hash, dropped)
+    joined = docs.join(bitmaps, (F.col("doc_id") == F.col(doc_id))
+                       & (F.xxhash64("text") == F.col(text_hash)), "left")
+    kept = F.expr(rf"""array_join(filter(split(coalesce(text, ''), '\n', -1), (line, i) ->
+        coalesce(getbit(get({dropped}, cast(i div 64 AS int)), i % 64), 0) = 0), '\n')""")
     return (joined
             .withColumn("n_lines", F.size(_lines(F.col("text"))).cast("long"))
             .withColumn("n_dropped", F.expr(
-                "coalesce(aggregate(_dropped, 0L, (n, w) -> n + bit_count(w)), 0L)"))
-            .withColumn("text", F.when(F.col("_dropped").isNull(),
+                f"coalesce(aggregate({dropped}, 0L, (n, w) -> n + bit_count(w)), 0L)"))
+            .withColumn("text", F.when(F.col(dropped).isNull(),
                                        F.coalesce("text", F.lit(""))).otherwise(kept))
-            .drop("_id", "_hash", "_dropped"))
+            .drop(doc_id, text_hash, dropped))

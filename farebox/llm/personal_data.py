@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.llm.words import text_slices
+from farebox.llm.words import text_slices, unused_name
 from farebox.session import run_folder
 
 KINDS = ("email", "ip", "card", "phone")
@@ -160,8 +160,14 @@ def _surroundings(text: str, start: int, end: int) -> list[str]:
     def blurred(words: list[str]) -> str:
         return _DIGIT.sub("0", " ".join(words).lower())
 
-    before = _WORD.findall(text, max(start - 80, 0), start)[-2:]
-    after = _WORD.findall(text, end, end + 40)[:1]
+    reach, before = 80, []
+    while len(before) < 3:  # the first one found may be cut
+        before = _WORD.findall(text, max(start - reach, 0), start)
+        if reach >= start:
+            break
+        reach *= 4
+    following = _WORD.search(text, end)
+    before, after = before[-2:], [following[0]] if following else []
     return [f"{blurred(before)} _", f"{blurred(before[-1:])} _ {blurred(after)}"]
 
 
@@ -261,30 +267,37 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
             .select("doc_id", "text_hash", "base", ordered.alias("discovered")))
 
 
-def _masked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, "text"):
-        texts = []
-        for text, more in zip(batch.column("text").to_pylist(), batch.column("_discovered").to_pylist()):
-            spans = well_formed(text or "")
-            spans += beside_numbers(text or "", spans) + [(x["kind"], x["start"], x["end"]) for x in more or []]
-            parts, at = [], 0
-            for start, end, kind in sorted((a, b, k) for k, a, b in spans):
-                if start >= at:
-                    parts += [text[at:start], f"[{kind.upper()}]"]
-                at = max(at, end)
-            texts.append(text if text is None else "".join([*parts, text[at:]]))
-        columns = {x: batch.column(x) for x in batch.schema.names if x != "_discovered"}
-        yield pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.string())})
+def _masked(discovered: str):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches, "text"):
+            texts = []
+            for text, more in zip(batch.column("text").to_pylist(), batch.column(discovered).to_pylist()):
+                spans = well_formed(text or "")
+                spans += beside_numbers(text or "", spans) + [(x["kind"], x["start"], x["end"]) for x in more or []]
+                parts, at = [], 0
+                for start, end, kind in sorted((a, b, k) for k, a, b in spans):
+                    if start >= at:
+                        parts += [text[at:start], f"[{kind.upper()}]"]
+                    at = max(at, end)
+                texts.append(text if text is None else "".join([*parts, text[at:]]))
+            columns = {x: batch.column(x) for x in batch.schema.names if x != discovered}
+            yield pa.RecordBatch.from_pydict(columns | {"text": pa.array(texts, pa.string())})
+    return run
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with each piece of personal data in ``text`` replaced by its kind, as ``[EMAIL]``."""
+    """``docs`` with each piece of personal data in ``text`` replaced by its kind, as ``[EMAIL]``.
+
+    NULL and empty texts stay as they are, repeated rows each stay, and other
+    columns pass through.
+    """
     spark = docs.sparkSession
     folder = run_folder(spark, "personal_data_masks")
+    doc_id, text_hash, discovered = (unused_name(docs.columns, x) for x in ("of_doc", "of_text", "discovered"))
     (find_personal_data(docs).where("size(discovered) > 0 AND doc_id IS NOT NULL")
-     .groupBy(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"))
-     .agg(F.first("discovered").alias("_discovered")).write.parquet(folder))
-    joined = docs.join(spark.read.parquet(folder), (F.col("doc_id") == F.col("_id"))
-                       & (F.xxhash64("text") == F.col("_hash")), "left").drop("_id", "_hash")
+     .groupBy(F.col("doc_id").alias(doc_id), F.col("text_hash").alias(text_hash))
+     .agg(F.first("discovered").alias(discovered)).write.parquet(folder))
+    joined = docs.join(spark.read.parquet(folder), (F.col("doc_id") == F.col(doc_id))
+                       & (F.xxhash64("text") == F.col(text_hash)), "left").drop(doc_id, text_hash)
     kept = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema)
-    return joined.mapInArrow(_masked, kept)
+    return joined.mapInArrow(_masked(discovered), kept)

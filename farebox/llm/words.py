@@ -52,3 +52,11 @@ def split_words(texts: pa.Array, lower: bool = True) -> Words:
     offsets = lists.offsets.to_numpy()
     encoded = flat.filter(real).dictionary_encode()
     return Words(encoded.indices.to_numpy(), before[offsets - offsets[0]], encoded.dictionary)
+
+
+def unused_name(columns: list[str], name: str) -> str:
+    """``name``, with as many marks after it as it takes to differ from all ``columns``."""
+    taken = {c.lower() for c in columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -47,7 +47,8 @@ def test_matches_a_plain_loop(spark):
 def test_empty_table_and_clashing_column(spark):
     assert collected(drop_repeated_lines(spark.createDataFrame([], DOC_SCHEMA))) == []
     docs = documents(spark, [(1, "a line of text"), (2, "a line of text\nmore")]).selectExpr(
-        "*", "'x' AS n_dropped", "'y' AS position", "'z' AS key")
+        "*", "'x' AS n_dropped", "'y' AS position", "'z' AS key", "'i' AS of_doc", "'h' AS of_text_",
+        "'t' AS Of_Text", "'d' AS dropped_lines", "'_' AS _id")
     out = drop_repeated_lines(docs)
     assert {(r.doc_id, r.text, r.n_dropped, r.position, r.key) for r in out.collect()} == {
         (1, "a line of text", 0, "y", "z"), (2, "more", 1, "y", "z")}
