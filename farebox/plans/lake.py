@@ -177,20 +177,28 @@ def multi_key_partitioned_write(spark: SparkSession, tables_dir: str) -> DataFra
 def load_csv_folder(spark: SparkSession, csv_folder: str, table: str) -> None:
     """Load the journey CSV files of one delivery into a lasting table.
 
-    The delivery's date is read from a ``delivery=yyyy-MM-dd`` part of the
-    path. The table is created when absent. Each UTC day with accepted rows
-    replaces that day of the table; other days stay. Rejected lines go to
-    ``<table>_rejects``, where they replace those of the same delivery.
+    The delivery's date is the ``delivery=yyyy-MM-dd`` part of a file's path, or
+    else the day the file was last changed. The table is created when absent.
+    Each UTC day with accepted rows replaces that day of the table; other days
+    stay. Rejected lines go to ``<table>_rejects``, where they replace those of
+    the same delivery, also when a corrected delivery has none.
     """
     parsed = run_folder(spark, "parsed_lines")
-    C.typed_lines(C.scan_lines(C.read_csv_folder(spark, csv_folder))).withColumn(
-        "delivery", F.to_date(F.regexp_extract("file_name", r"/delivery=([^/]+)/", 1))
-    ).write.parquet(parsed)
+    named = F.regexp_extract("file_name", r"/delivery=([^/]+)/", 1).try_cast("date")
+    delivery = F.coalesce(named, F.to_date("landed_at")).alias("delivery")
+    lines = C.read_csv_folder(spark, csv_folder)
+    C.typed_lines(C.scan_lines(lines)).select("*", delivery).write.parquet(parsed)
     typed = spark.read.parquet(parsed)
     L.replace_partitions(C.accepted_journeys(typed).select("delivery", *JOURNEY_COLUMNS), table,
                          L.PARTITION_COLUMNS)
-    L.replace_partitions(typed.where(F.col("reason").isNotNull()).select(
-        "file_name", "line_number", "line", "reason", "delivery"), f"{table}_rejects", ["delivery"])
+    rejects = typed.where(F.col("reason").isNotNull()).select(
+        "file_name", "line_number", "line", "reason", "delivery")
+    L.replace_partitions(rejects, f"{table}_rejects", ["delivery"])
+    # One row per delivery, so this stays small.
+    clean = lines.select(delivery).distinct().join(rejects, "delivery", "left_anti").collect()
+    for row in clean:
+        spark.sql(f"INSERT OVERWRITE {table}_rejects PARTITION (delivery = DATE'{row.delivery}') "
+                  "SELECT '' AS file_name, 0 AS line_number, '' AS line, '' AS reason WHERE false")
 
 
 def query_result_export(spark: SparkSession, tables_dir: str) -> DataFrame:

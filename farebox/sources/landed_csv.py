@@ -111,8 +111,10 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     """
     clean = lines.select("file_name", "landed_at", "line_number",
                          strip_carriage_return(F.col("line")).alias("line"))
+    # Some editors begin a file with a mark of its byte order.
+    first = F.regexp_replace("line", "^\ufeff", "")
     headers = (clean.where(F.col("line_number") == 1)
-               .select("file_name", _field_values(split_fields(F.col("line"))).alias("header")))
+               .select("file_name", _field_values(split_fields(first)).alias("header")))
     # The split happens before the join, so it is evaluated once per line
     # rather than once per output column after projections are collapsed.
     data = (clean.where((F.col("line_number") > 1) & (F.col("line") != ""))

@@ -32,6 +32,13 @@ RECORD_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 GOOD_SERVICE = "Good Service"
 
 
+# Only what the JSON standard allows.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A text that begins with a brace, as an element of some array.
+_TEXT_LIKE_OBJECT = r'[\[,]\s*"\s*\{'
+
+
 def is_json_array(text: Column) -> Column:
     """Whether the whole text is one JSON array, white space around it aside.
 
@@ -39,19 +46,23 @@ def is_json_array(text: Column) -> Column:
     an object and inside an array: nothing that follows a value fits both.
     """
     in_object = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))
-    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
     return (F.btrim(text, F.lit(" \t\r\n")).startswith("[")
-            & F.coalesce((F.size(in_object) == 1) & (in_array == 1), F.lit(False)))
+            & F.coalesce((F.size(in_object) == 1) & (F.size(in_array) == 1), F.lit(False)))
 
 
 def decoded_body(body: Column) -> Column:
     """The entries of a body, or NULL when it is not a JSON array.
 
     Entries are read one by one, so one that is no object has NULL fields and
-    leaves the others alone.
+    leaves the others alone. A text entry is no object, even if it holds JSON;
+    kinds of entries are only looked up in bodies that may have one.
     """
-    entries = F.transform(F.from_json(body, "array<string>"),
-                          lambda entry: F.from_json(entry, ENTRY_SCHEMA))
+    kinds = F.when(body.rlike(_TEXT_LIKE_OBJECT),
+                   F.transform(F.try_parse_json(body).cast("array<variant>"), F.schema_of_variant))
+    is_text = lambda at: F.coalesce(F.get(kinds, at) == "STRING", F.lit(False))
+    entries = F.transform(F.from_json(body, "array<string>", STRICT_JSON),
+                          lambda entry, at: F.from_json(F.when(~is_text(at), entry), ENTRY_SCHEMA, STRICT_JSON))
     return F.when(is_json_array(body), entries)
 
 

@@ -82,6 +82,27 @@ def test_each_delivery_replaces_only_its_days(spark, scratch, table):
     assert [(r.line_number, r.line, r.reason) for r in rejected] == [(4, "broken", "field_count")]
 
 
+def test_plain_files_with_a_byte_order_mark_load_from_any_folder(spark, scratch, table):
+    line = "{},2024-01-01 08:00:00,Bus,A,B,1,5,2.50,True,3"
+    with open(f"{scratch}/plain.csv", "w", encoding="utf-8-sig") as file:
+        file.write("\n".join([HEADER, line.format("a"), "broken"]) + "\n")
+    lake.load_csv_folder(spark, f"{scratch}/plain.csv", table)
+    row, = spark.table(table).collect()
+    assert row.journey_id == "a" and row.delivery == dt.datetime.now(UTC).date()
+
+
+def test_a_corrected_delivery_clears_its_rejects(spark, scratch, table):
+    line = "{},2024-01-01 08:00:00,Bus,A,B,1,5,2.50,True,3"
+    other = _deliver(scratch, "2024-02-01", ["broken too"])
+    folder = _deliver(scratch, "2024-01-01", [line.format("a"), "broken"])
+    for path in (other, folder):
+        lake.load_csv_folder(spark, path, table)
+    assert spark.table(f"{table}_rejects").count() == 2
+    for corrected in ([line.format("a")], []):
+        lake.load_csv_folder(spark, _deliver(scratch, "2024-01-01", corrected), table)
+        assert [r.line for r in spark.table(f"{table}_rejects").collect()] == ["broken too"]
+
+
 def test_lines_of_a_file_read_in_pieces_keep_their_numbers(spark, scratch):
     with open(f"{scratch}/long.csv", "w") as file:
         file.write("".join(f"{i}\n" for i in range(1, 2001)))

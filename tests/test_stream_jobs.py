@@ -102,9 +102,11 @@ def test_body_is_an_array_only_as_a_whole(spark):
     # Made-up bodies, some damaged on purpose.
     bodies = {'\n [{"id": 7}] ': 1, "[1,2]": 2, "[]": 0, '[{"id": "x"}] junk': None,
               '[1]] junk': None, '[1],"b":2': None, "[1],[2]": None, '[{"id": "x"': None,
-              '{"a": [1]}': None, "": None, '[null, {"id": "y", "lineStatuses": "none"}]': 2}
+              '{"a": [1]}': None, "": None, "[{'id': 'x'}]": None, '[{"id": NaN}]': None,
+              '["{\\"id\\": \\"t\\"}", {"id": "o"}]': 2, '[null, {"id": "y", "lineStatuses": "none"}]': 2}
     rows = spark.createDataFrame([(b,) for b in bodies], "body string")
     found = {r.body: r.entries for r in rows.select("body", S.decoded_body(rows.body).alias("entries")).collect()}
     assert {b: None if e is None else len(e) for b, e in found.items()} == bodies
     assert found['\n [{"id": 7}] '][0].id == "7"
     assert found['[null, {"id": "y", "lineStatuses": "none"}]'][1].id == "y"
+    assert [e and e.id for e in found['["{\\"id\\": \\"t\\"}", {"id": "o"}]']] == [None, "o"]
