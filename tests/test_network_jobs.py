@@ -11,7 +11,7 @@ from collections import defaultdict
 import pytest
 
 from farebox.functions.columns import utc_timestamp
-from farebox.operators import forecast, impact, network, station_history, warehouse
+from farebox.operators import distinct_counts, forecast, impact, name_repair, network, station_history, warehouse
 from farebox.schemas import JOURNEY_DATA_SCHEMA
 
 DAY = dt.datetime(2024, 1, 1, tzinfo=dt.timezone.utc)
@@ -154,3 +154,44 @@ def test_disruption_impact_matches_counting(spark):
     found = impact.line_disruption_journey_impact(intervals, lines, _journeys(spark, rows), utc_timestamp("2024-01-02 00:00:00"))
     found = [(*r[:2], _utc(r[2]), _utc(r[3]), *r[4:]) for r in found.collect()]
     assert sorted(found, key=repr) == sorted(expected, key=repr)
+
+
+def test_distinct_journeys_of_any_period(spark):
+    rng = random.Random(3)
+    rows = [(f"J{rng.randrange(20_000)}", DAY + dt.timedelta(days=rng.choice([0, 1, 2, 5, 40]))) for _ in range(60_000)]
+    journeys = lambda found: spark.createDataFrame(found + [(None, DAY), ("J1", None)], "journey_id string, timestamp timestamp")
+    table = f"summaries_{uuid.uuid4().hex[:12]}"
+    distinct_counts.store_daily_summaries(journeys(rows), table)
+    again = [(f"K{i}", DAY) for i in range(500)]
+    distinct_counts.store_daily_summaries(journeys(again), table)
+    rows = [r for r in rows if r[1] != DAY] + again
+    spans = [(0, 0), (0, 1), (0, 40), (3, 4), (2, 39), (-9, 5)]
+    day = lambda n: (DAY + dt.timedelta(days=n)).date()
+    periods = spark.createDataFrame([(day(a), day(b)) for a, b in spans], "first_date date, last_date date")
+    found = {(r.first_date, r.last_date): r.distinct_journeys
+             for r in distinct_counts.distinct_in_periods(spark.table(table), periods).collect()}
+    for a, b in spans:
+        exact = len({i for i, at in rows if day(a) <= at.date() <= day(b)})
+        assert abs(found[day(a), day(b)] - exact) <= 0.02 * exact
+
+
+def _edits(a: str, b: str) -> int:
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        row, last = [i], row
+        for j, y in enumerate(b, 1):
+            row.append(min(last[j] + 1, row[-1] + 1, last[j - 1] + (x != y)))
+    return row[-1]
+
+
+def test_likeliest_station_of_a_misspelt_name(spark):
+    rng = random.Random(6)
+    word = lambda: "".join(rng.choices("ABÉ ", k=rng.randint(1, 7))).strip() or "A"
+    stations, names = sorted({word() for _ in range(60)}), sorted({word() for _ in range(200)}) + ["", "A" * 5000]
+    expected = set()
+    for name in names:
+        near = min((_edits(name, s), f"S{s}") for s in stations) if len(name) < 99 else (99, "")
+        expected.add((name, near[1], near[0]) if near[0] <= 2 else (name, None, None))
+    found = name_repair.likeliest_stations(spark.createDataFrame([(n,) for n in names + [None, names[0]]], "name string"),
+                                           _stations(spark, stations)).collect()
+    assert len(found) == len(expected) and {tuple(r) for r in found} == expected
