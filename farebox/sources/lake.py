@@ -119,5 +119,7 @@ def export_csv(df: DataFrame, folder: str) -> None:
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    return (spark.read.option("header", "true").option("nullValue", "")
+    """An export as it was: an empty field is NULL, a quoted empty one the empty text."""
+    # Unquoted empty fields take the null value; no text holds this one.
+    return (spark.read.option("header", "true").option("nullValue", "\0")
             .schema(schema).csv(folder))
