@@ -11,13 +11,17 @@ micro-batch replaces exactly what it wrote before and never duplicates it.
 Readers of those outputs see an append-only table. What a batch must know of
 earlier ones it reads from those outputs, without its own batch id, so a replay
 decides as the first run did. An output folder therefore belongs to one
-checkpoint.
+checkpoint. Such outputs are stored by date, and a batch opens the folders of its
+own dates only, so it costs the same however long the job has run.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
+
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -40,16 +44,18 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, keys: tuple[str, ...]
 
 
 def _stored(spark: SparkSession, path: str, columns: T.StructType | str,
-            before: int | None = None) -> DataFrame:
+            before: int | None = None, folders: str = "") -> DataFrame:
     """Rows that batches wrote to ``path``, or only those of batches before ``before``.
 
+    ``folders`` is a pattern for the folders below ``path`` to open, all if empty.
     Nothing written yet gives no rows.
     """
     if isinstance(columns, str):
         columns = T.StructType.fromDDL(columns)
     schema = T.StructType([*columns.fields, T.StructField("batch_id", T.LongType())])
     try:
-        rows = spark.read.schema(schema).parquet(path)
+        rows = (spark.read.schema(schema).option("basePath", path)
+                .parquet(f"{path}/{folders}" if folders else path).select(*schema.names))
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
@@ -57,6 +63,24 @@ def _stored(spark: SparkSession, path: str, columns: T.StructType | str,
     return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
+def _dates_in(df: DataFrame, time: Column | str) -> set[dt.date | None]:
+    """The UTC dates of a column, one row each."""
+    return {row.date for row in df.select(F.to_date(time).alias("date")).distinct().collect()}
+
+
+def _date_folders(dates: Iterable[dt.date | None]) -> str:
+    """The folders of ``dates`` in an output stored by ``date``."""
+    names = sorted("__HIVE_DEFAULT_PARTITION__" if d is None else str(d) for d in dates)
+    return f"date={{{','.join(names or ['none'])}}}"
+
+
+def _dates_between(start: int, end: int) -> set[dt.date]:
+    """UTC dates from one time to another, both in microseconds."""
+    first, last = (dt.datetime.fromtimestamp(at // 1_000_000, dt.timezone.utc).date()
+                   for at in (start, end))
+    return {first + dt.timedelta(days=n) for n in range((last - first).days + 1)}
+
+
 def _run(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -82,7 +106,8 @@ def run_status_ingest(spark: SparkSession, landing: str, out_root: str, checkpoi
     """Ingest landed status polls: flatten, archive, publish keyed messages, log runs.
 
     A poll id is processed once, however late it lands or lands again: the run
-    log names every poll processed before. Per micro-batch the job writes:
+    log names every poll processed before, by the date of its request, which all
+    copies of a poll share. Per micro-batch the job writes:
 
     * ``records``: flat records with poll id and entry position;
     * ``archive/line_status``: JSON Lines by UTC date of the record;
@@ -90,14 +115,18 @@ def run_status_ingest(spark: SparkSession, landing: str, out_root: str, checkpoi
     * ``run_log``: one row per poll, success with record count or failure.
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
-        done = _stored(batch.sparkSession, f"{out_root}/run_log", "poll_id long", batch_id)
+        requested = F.to_date("requested_at")
+        done = _stored(batch.sparkSession, f"{out_root}/run_log", "poll_id long", batch_id,
+                       _date_folders(_dates_in(batch, requested))).drop("batch_id")
         polls = S.distinct_polls(batch).join(done, "poll_id", "left_anti").persist()
         records = S.status_records(polls).persist()
         _write_batch(records, f"{out_root}/records", batch_id)
         _write_batch(S.archive_rows(records), f"{out_root}/archive/line_status", batch_id,
                      keys=("year", "month", "day"), fmt="json", ignoreNullFields="false")
         _write_batch(S.keyed_records(records), f"{out_root}/messages", batch_id)
-        _write_batch(S.run_summary(polls), f"{out_root}/run_log", batch_id)
+        _write_batch(S.run_summary(polls).join(polls.select("poll_id", requested.alias("date")),
+                                               "poll_id"),
+                     f"{out_root}/run_log", batch_id, keys=("date",))
         records.unpersist()
         polls.unpersist()
 
@@ -134,7 +163,7 @@ def run_status_window_counts(spark: SparkSession, landing: str, out_root: str, c
     so event times in the future hold nothing up and push nothing out. Per
     micro-batch the job writes:
 
-    * ``counted``: the records that count;
+    * ``counted``: the records that count, by the date on which their window is final;
     * ``clock``: the latest arrival;
     * ``windows``: counts of windows that became final. Should a file land out
       of order and add to such a window, its new counts are written as well.
@@ -150,17 +179,19 @@ def run_status_window_counts(spark: SparkSession, landing: str, out_root: str, c
                  .select("shard_id", "sequence_number", F.col("w.start").alias("window_start"),
                          F.col("w.end").alias("window_end"), "line_id", "status",
                          (F.unix_micros("w.end") + delay).alias("final_at")))
-        # Copies of a record share its window, so older windows hold none.
-        oldest = fresh.agg(F.min("final_at")).first()[0]
-        counted = _stored(session, f"{out_root}/counted", COUNTED_RECORDS, batch_id)
-        seen = counted.where(F.col("final_at") >= F.lit(oldest).cast("long"))
+        final_date = F.to_date(F.timestamp_micros("final_at"))
+        # Copies of a record share its window, so no other dates hold any.
+        dates = _dates_in(fresh, final_date)
+        seen = _stored(session, f"{out_root}/counted", COUNTED_RECORDS, batch_id, _date_folders(dates))
         fresh = fresh.join(seen, ["shard_id", "sequence_number"], "left_anti").persist()
-        _write_batch(fresh, f"{out_root}/counted", batch_id)
-
-        before = _latest_arrival(session, out_root, batch_id)
-        _write_batch(batch.agg(F.max(arrival).alias("latest_arrival")), f"{out_root}/clock",
-                     batch_id)
-        now = _latest_arrival(session, out_root, batch_id + 1)
+        _write_batch(fresh.withColumn("date", final_date), f"{out_root}/counted", batch_id,
+                     keys=("date",))
+
+        before, now = _advance_clock(batch, batch_id, out_root)
+        if before:
+            dates |= _dates_between(before, now)
+        counted = _stored(session, f"{out_root}/counted", COUNTED_RECORDS, batch_id,
+                          _date_folders(dates))
         final = counted.drop("batch_id").unionByName(fresh).where(F.col("final_at") < now)
         reopened = fresh.where(F.col("final_at") < before).select("window_start").distinct()
         _write_batch(
@@ -175,12 +206,21 @@ def run_status_window_counts(spark: SparkSession, landing: str, out_root: str, c
          .trigger(availableNow=True).start())
 
 
-def _latest_arrival(spark: SparkSession, out_root: str, before: int | None = None) -> int:
+def _latest_arrival(spark: SparkSession, out_root: str, folders: str = "") -> int:
     """The latest arrival so far in microseconds, 0 before the first."""
-    clock = _stored(spark, f"{out_root}/clock", "latest_arrival long", before)
+    clock = _stored(spark, f"{out_root}/clock", "latest_arrival long", folders=folders)
     return clock.agg(F.coalesce(F.max("latest_arrival"), F.lit(0))).first()[0]
 
 
+def _advance_clock(messages: DataFrame, batch_id: int, out_root: str) -> tuple[int, int]:
+    """The latest arrival before this batch and after it, which is written to ``clock``."""
+    before = _latest_arrival(messages.sparkSession, out_root, f"batch_id={batch_id - 1}")
+    latest = messages.agg(F.greatest(F.lit(before), F.max(F.unix_micros("arrival_time")))
+                          .alias("latest_arrival"))
+    _write_batch(latest, f"{out_root}/clock", batch_id)
+    return before, _latest_arrival(messages.sparkSession, out_root, f"batch_id={batch_id}")
+
+
 def final_windows(spark: SparkSession, out_root: str) -> DataFrame:
     """Counts of the windows that are final."""
     written = _stored(spark, f"{out_root}/windows", WINDOW_COUNTS)
@@ -220,18 +260,22 @@ def _lines_with_header(batch: DataFrame, batch_id: int, held: str) -> DataFrame:
     """The lines that can be read by now, together with the headers they need.
 
     Headers are kept in ``held``, and so are lines whose header has not landed;
-    the batch that brings the header takes them up.
+    the batch that brings the header takes them up. Both are stored by the date on
+    which their file arrived, which all lines of a file share.
     """
     spark = batch.sparkSession
-    known = _stored(spark, f"{held}/headers", CSV_LINES_SCHEMA, batch_id).drop("batch_id")
-    waiting = _stored(spark, f"{held}/lines", CSV_LINES_SCHEMA, batch_id).drop("batch_id")
+    arrived = F.to_date("landed_at")
+    dates = _date_folders(_dates_in(batch, arrived))
+    known = _stored(spark, f"{held}/headers", CSV_LINES_SCHEMA, batch_id, dates).drop("batch_id")
+    waiting = _stored(spark, f"{held}/lines", CSV_LINES_SCHEMA, batch_id, dates).drop("batch_id")
     is_header = F.col("line_number") == 1
     new = (batch.where(is_header).dropDuplicates(["file_name"])
            .join(known, "file_name", "left_anti").select(*CSV_LINES_SCHEMA.names))
     headers = known.unionByName(new)
     data = batch.where(~is_header)
-    _write_batch(new, f"{held}/headers", batch_id)
-    _write_batch(data.join(headers, "file_name", "left_anti"), f"{held}/lines", batch_id)
+    _write_batch(new.withColumn("date", arrived), f"{held}/headers", batch_id, keys=("date",))
+    _write_batch(data.join(headers, "file_name", "left_anti").withColumn("date", arrived),
+                 f"{held}/lines", batch_id, keys=("date",))
     return (data.join(headers, "file_name", "left_semi")
             .unionByName(waiting.join(new, "file_name", "left_semi"))
             .unionByName(headers))
