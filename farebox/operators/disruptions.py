@@ -17,9 +17,11 @@ from farebox.sources.status_feed import GOOD_SERVICE
 DAY_MICROS = 86_400_000_000
 
 
-def _status_runs(records: DataFrame, time: str, *ties: str) -> DataFrame:
+def _status_runs(records: DataFrame, time: str, *ties: str, first: tuple[str, ...] = ()) -> DataFrame:
     """Runs of one status within a UTC day of a line, with the status before and the time after.
 
+    Columns named in ``first`` keep the value of the run's first record.
+
     Runs are found day by day. Only the first and the last run of a day look
     beyond it: they share the NULL ``chain`` of their line, which so holds at
     most two rows a day. All other runs have their date as ``chain``.
@@ -36,6 +38,7 @@ def _status_runs(records: DataFrame, time: str, *ties: str) -> DataFrame:
             .groupBy("line_id", "date", "run")
             .agg(F.first("status").alias("status"),
                  F.min_by("before", order).alias("before"),
+                 *[F.min_by(name, order).alias(name) for name in first],
                  F.min(time).alias("start_time"),
                  F.max_by("after", order).alias("after"),
                  F.count(F.lit(1)).alias("poll_count"))
@@ -105,6 +108,14 @@ def disruption_minutes_by_line_day(intervals: DataFrame) -> DataFrame:
             .agg((F.sum("overlap") / F.lit(60_000_000.0)).alias("disrupted_minutes")))
 
 
+def spans_by_date(spans: DataFrame) -> DataFrame:
+    """Spans ``[start_time, end_time)`` cut at midnight, with their ``date``; empty ones go."""
+    day = F.explode(_days_covered(F.col("start_time"), F.col("end_time"))).alias("date")
+    return (spans.where(F.col("end_time") > F.col("start_time")).select("*", day)
+            .withColumn("start_time", F.greatest("start_time", F.col("date").cast("timestamp")))
+            .withColumn("end_time", F.least("end_time", F.date_add("date", 1).cast("timestamp"))))
+
+
 def disruption_segments(intervals: DataFrame, lines: DataFrame) -> DataFrame:
     """Per mode and UTC date, maximal time segments with a constant count of disrupted lines.
 
@@ -134,6 +145,17 @@ def disruption_segments(intervals: DataFrame, lines: DataFrame) -> DataFrame:
                     F.col("disrupted_lines").cast("long")))
 
 
+def with_disrupted_lines(journeys: DataFrame, segments: DataFrame) -> DataFrame:
+    """All journeys with the number of lines of their mode disrupted at their time, or 0."""
+    cond = ((journeys["transport_mode"] == segments["transport_mode"])
+            & (F.to_date(journeys["timestamp"]) == segments["date"])
+            & (journeys["timestamp"] >= segments["seg_start"])
+            & (journeys["timestamp"] < segments["seg_end"]))
+    return journeys.join(segments, cond, "left").select(
+        *[journeys[name] for name in journeys.columns],
+        F.coalesce(segments["disrupted_lines"], F.lit(0)).cast("long").alias("disrupted_lines"))
+
+
 def journeys_during_disruption(journeys: DataFrame, segments: DataFrame) -> DataFrame:
     """Journeys that started while at least one line of their mode was disrupted.
 
@@ -157,6 +179,38 @@ def status_transitions(decoded: DataFrame) -> DataFrame:
                     F.col("before").alias("previous_status"), "status"))
 
 
+def status_points(decoded: DataFrame) -> DataFrame:
+    """One row per line and time reported, with a disrupted ``status`` or NULL for good service.
+
+    Of several disrupted statuses at one time the first in text order counts.
+    """
+    disrupted = F.when(F.col("status") != F.lit(GOOD_SERVICE), F.col("status"))
+    return (decoded.where(F.col("line_id").isNotNull() & F.col("status").isNotNull())
+            .groupBy("line_id", "event_time").agg(F.min(disrupted).alias("status")))
+
+
+def _point_runs(points: DataFrame) -> DataFrame:
+    """Runs of points that are all disrupted or all not; ``named`` is the first point's status."""
+    return _status_runs(points.select("line_id", "event_time", F.col("status").alias("named"),
+                                      F.col("status").isNotNull().alias("status")),
+                        "event_time", first=("named",))
+
+
+def disruption_events(points: DataFrame) -> DataFrame:
+    """A ``start`` where a line becomes disrupted and an ``end`` where it runs well again."""
+    return (_point_runs(points)
+            .where(F.col("status") != F.coalesce("before", F.lit(False)))
+            .select("line_id", F.col("start_time").alias("event_time"),
+                    F.when(F.col("status"), "start").otherwise("end").alias("event"),
+                    F.col("named").alias("status")))
+
+
+def disrupted_spans(points: DataFrame) -> DataFrame:
+    """Times ``[start_time, end_time)`` in which a line is disrupted, open after its last point."""
+    return _point_runs(points).where("status").select(
+        "line_id", "start_time", F.col("after").alias("end_time"))
+
+
 def arrival_lag_quantiles(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 95th and 99th percentile arrival lag (seconds) per line."""
     lag = seconds_between(F.col("arrival_time"), F.col("event_time"))

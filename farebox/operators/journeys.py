@@ -39,6 +39,13 @@ def standardize_station_codes(journeys: DataFrame, stations: DataFrame) -> DataF
     return out.select("journey_id", "station_start", "station_end", "start_code", "end_code")
 
 
+def with_stations(journeys: DataFrame, stations: DataFrame) -> DataFrame:
+    """All journeys with the codes of both stations and the zone of the first, NULL when unmatched."""
+    return _lookup(with_origin_zone(_lookup(journeys, "station_start", stations, "station_code", "start_code"),
+                                    stations),
+                   "station_end", stations, "station_code", "end_code")
+
+
 def with_origin_zone(journeys: DataFrame, stations: DataFrame) -> DataFrame:
     """Journeys with the fare zone of their origin station (NULL when unmatched)."""
     return _lookup(journeys, "station_start", stations, "zone", "origin_zone")

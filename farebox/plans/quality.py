@@ -8,12 +8,15 @@ the shared checkpoint location and return what they wrote, read back.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.functions.columns import utc_timestamp
 from farebox.operators import quality as Q
 from farebox.session import run_folder
+from farebox.sources.lake import replace_partitions
 from farebox.sources.tables import parquet_journey_scan, read_table
 
 AS_OF = "2024-04-01T00:00:00Z"
@@ -101,6 +104,30 @@ def dq_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("metric", F.col("value").cast("double").alias("value")))
 
 
+def record_table_quality(spark: SparkSession, table: str, delivery: dt.date, as_of: str,
+                         history: str) -> None:
+    """Check ``table`` as it stands after a delivery and keep the metrics in the table ``history``.
+
+    Checking a delivery again replaces its metrics; those of other deliveries stay. An alert
+    message goes to ``<history>_alerts`` when a metric is out of bounds.
+    """
+    root = run_folder(spark, "record_table_quality")
+    journeys = spark.table(table)
+    Q.suite_metrics_wide(journeys, utc_timestamp(as_of)).write.parquet(f"{root}/metric_row")
+    wide = spark.read.parquet(f"{root}/metric_row")
+    metrics = Q.to_metric_rows(wide)
+    alerts = Q.threshold_alerts(metrics, Q.thresholds_frame(spark))
+    day = F.lit(delivery).alias("delivery")
+    raised = alerts.select("metric", F.lit(True).alias("alert"))
+    replace_partitions(metrics.join(raised, "metric", "left").select(
+        "metric", F.col("value").cast("double").alias("value"),
+        F.coalesce("alert", F.lit(False)).alias("alert"), day), history, ["delivery"])
+    # A delivery without alerts leaves a NULL message, which replaces that of an earlier check.
+    message = Q.alert_payload(alerts, wide, Q.value_distribution(journeys))
+    replace_partitions(message.agg(F.max("payload").alias("payload")).select("payload", day),
+                       f"{history}_alerts", ["delivery"])
+
+
 def dq_dataset_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row, invalid, duplicate and missing-cell totals of the journeys."""
     return Q.dataset_summary(_journeys(spark, tables_dir))

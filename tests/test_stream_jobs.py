@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import random
 
 from farebox.operators import disruptions as D
 from farebox.schemas import CSV_LINES_SCHEMA, STATUS_MESSAGES_SCHEMA, STATUS_POLLS_SCHEMA
 from farebox.sources import status_feed as S
-from farebox.streaming import jobs
+from farebox.streaming import disruptions, jobs
 
 T0 = dt.datetime(2024, 1, 10, 8, tzinfo=dt.timezone.utc)
 
@@ -110,3 +111,92 @@ def test_body_is_an_array_only_as_a_whole(spark):
     assert found['\n [{"id": 7}] '][0].id == "7"
     assert found['[null, {"id": "y", "lineStatuses": "none"}]'][1].id == "y"
     assert [e and e.id for e in found['["{\\"id\\": \\"t\\"}", {"id": "o"}]']] == [None, "o"]
+
+
+def _land_in_turn(spark, folder, messages, cuts, run):
+    """Land messages in order of arrival, in parts that end at ``cuts``, with a run after each."""
+    for start, end in zip([0, *cuts], [*cuts, len(messages)]):
+        _land(spark, folder, messages[start:end], STATUS_MESSAGES_SCHEMA)
+        run()
+
+
+def _made_up_messages(delays, seed):
+    """Invented status messages of three lines, some late, some repeated, in order of arrival."""
+    pick = random.Random(seed)
+    rows = []
+    for n in range(60):
+        event = pick.randrange(0, 3000, 20)
+        rows.append(_message(n, event, event + pick.choice(delays), pick.choice("abc"),
+                             pick.choice(["Good Service", "Good Service", "Severe Delays", "Part Closure"])))
+    return sorted(rows + rows[:5], key=lambda row: row[3])
+
+
+def _timeline(messages, delay):
+    """Per line, its times in order with the disrupted status or None."""
+    points = {}
+    for _, _, line, arrival, data in messages:
+        record = json.loads(data)
+        at = dt.datetime.fromisoformat(record["timestamp"]).replace(tzinfo=dt.timezone.utc)
+        if arrival - at <= dt.timedelta(minutes=delay):
+            points.setdefault(line, {}).setdefault(at, set()).add(record["status"])
+    return {line: [(at, min(found - {"Good Service"}, default=None)) for at, found in sorted(times.items())]
+            for line, times in points.items()}
+
+
+def test_each_disruption_event_is_sent_once_across_restarts(spark, scratch):
+    messages = _made_up_messages([0, 5, 29, 31, 200], seed=5)
+    sent = []
+
+    def run():
+        disruptions.run_line_disruption_events(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+        now = {tuple(r) for r in disruptions.sent_events(spark, f"{scratch}/out").collect()}
+        assert not sent or sent[-1] <= now
+        sent.append(now)
+
+    _land_in_turn(spark, f"{scratch}/landing", messages, [20, 45], run)
+    expected = []
+    for line, points in _timeline(messages, 30).items():
+        for (_, before), (at, status) in zip([(None, None), *points], points):
+            if bool(before) != bool(status):
+                expected.append((line, at.replace(tzinfo=None), "start" if status else "end", status))
+    found = disruptions.sent_events(spark, f"{scratch}/out").unionByName(
+        disruptions.expected_events(spark, f"{scratch}/out")).collect()
+    assert sorted(map(str, map(tuple, found))) == sorted(map(str, expected))
+    assert 0 < len(sent[0]) < len(sent[-1])
+
+
+def test_live_journeys_meet_disruptions_whichever_stream_is_ahead(spark, scratch):
+    messages = _made_up_messages([0, 60, 2879, 2881], seed=8)
+    # Invented journeys, one every 37 minutes, beyond the end of the period too.
+    until = T0 + dt.timedelta(minutes=3000)
+    times = [T0 + dt.timedelta(minutes=m) for m in range(-100, 3300, 37)]
+    text = [f"j{n},{at:%Y-%m-%d %H:%M:%S},{'DLR' if n % 3 else 'Bus'},A,B,1,5,2.50,True,3"
+            for n, at in enumerate(times)]
+    files = [[_line("f", 1, HEADER), *[_line("f", n + 2, line) for n, line in enumerate(text[:60])]],
+             [_line("g", 1, HEADER), *[_line("g", n + 2, line) for n, line in enumerate(text[60:])],
+              _line("g", 999, text[0])]]
+    lines = spark.createDataFrame([("a", "DLR"), ("b", "DLR"), ("c", "Bus")], "line_id string, transport_mode string")
+    _land(spark, f"{scratch}/journeys", files[0], CSV_LINES_SCHEMA)
+
+    def run():
+        disruptions.run_journeys_during_disruption(
+            spark, f"{scratch}/journeys", f"{scratch}/messages", lines, f"{scratch}/out", f"{scratch}/ck", until)
+
+    _land_in_turn(spark, f"{scratch}/messages", messages, [30], run)
+    decided = disruptions.decided_journeys(spark, f"{scratch}/out").count()
+    _land(spark, f"{scratch}/journeys", files[1], CSV_LINES_SCHEMA)
+    run()
+    expected = []
+    timeline = _timeline(messages, 2880)
+    for n, at in [*enumerate(times), (0, times[0])]:
+        count = 0
+        for line in ("ab" if n % 3 else "c"):
+            points = timeline[line]
+            ends = [*[p[0] for p in points[1:]], until]
+            count += any(status and start <= at < end for (start, status), end in zip(points, ends))
+        if count:
+            expected.append((f"j{n}", count))
+    found = disruptions.decided_journeys(spark, f"{scratch}/out").unionByName(
+        disruptions.undecided_journeys(spark, lines, f"{scratch}/out", until)).collect()
+    assert sorted((r.journey_id, r.disrupted_lines) for r in found) == sorted(expected)
+    assert 0 < decided < len(expected)
