@@ -7,9 +7,11 @@ name, and only the assistant's turns are marked for learning.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import run_folder
+
 PART_TURNS = 256
 SYSTEM = "system"
 
@@ -29,21 +31,30 @@ _SPANS = """aggregate(rendered, named_struct('at', 0L, 'spans', cast(array() AS
     done -> done.spans)"""
 
 
-def _dealt(turns: DataFrame, part_turns: int) -> DataFrame:
-    """Turns without a number, each with the number of a part's first turn and a ``copy`` that tells equal ones apart.
+def _placed(turns: DataFrame) -> DataFrame:
+    """Distinct turns with how many ``copies`` count and the ``place`` of the first in its conversation.
 
-    More than ``part_turns`` of a conversation are dealt by hash, half as many
-    to a part on average, so that chance does not overfill one.
+    Places come from two counts: turns before one's own stretch of the sorted table, and
+    before oneself within it. So even a huge conversation is spread over many tasks.
     """
-    counted = turns.groupBy("conv_id", "role", "text").agg(F.count("*").alias("copies"))
-    crowded = (turns.groupBy("conv_id").agg(F.count("*").alias("n")).where(F.col("n") > part_turns)
-               .select("conv_id", F.ceil(2 * F.col("n") / part_turns).alias("n_parts")))
-    blocks = counted.join(crowded, "conv_id", "left").withColumn(
-        "block", F.explode(F.expr(f"sequence(0L, (copies - 1) div {part_turns})")))
-    copies = blocks.withColumn("copy", F.explode(F.expr(
-        f"sequence(block * {part_turns} + 1, least(copies, (block + 1) * {part_turns}))")))
-    part = F.pmod(F.xxhash64("role", "text", "copy"), F.coalesce("n_parts", F.lit(1)))
-    return copies.select("conv_id", (part * part_turns).alias("turn"), "role", "text", "copy")
+    spark = turns.sparkSession
+    copies = F.when(F.col("turn").isNull(), F.count("*")).otherwise(1).cast("long")
+    order = ["turn", "role", "text_hash"]
+    # A stretch is the task that sorted it, so it is written down before it is used.
+    folder = run_folder(spark, "chat_perspectives")
+    (turns.groupBy("conv_id", "turn", "role", "text").agg(copies.alias("copies"))
+     .withColumn("text_hash", F.xxhash64("text"))
+     .repartitionByRange("conv_id", *order).withColumn("stretch", F.spark_partition_id())
+     .write.parquet(folder))
+    placed = spark.read.parquet(folder)
+    earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    before = (placed.groupBy("conv_id", "stretch").agg(F.sum("copies").alias("n"))
+              .select("conv_id", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
+    within = (Window.partitionBy("conv_id", "stretch").orderBy(*order, "text")
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return (placed.withColumn("so_far", F.sum("copies").over(within)).join(before, ["conv_id", "stretch"])
+            .select("conv_id", "role", "text", "copies",
+                    (F.col("before") + F.col("so_far") - F.col("copies")).alias("place")))
 
 
 def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
@@ -54,14 +65,14 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
     ``part``, ``n_turns``, ``text`` and ``learn``: the stretches of ``text``, in
     characters and with the end excluded, that a model should learn to write.
 
-    A long conversation comes in parts, each covering ``part_turns`` turn
-    numbers, so that no task holds a whole one. Numbered rows repeated exactly
-    count once; different rows with one turn number follow each other by role
-    and text. Rows without a turn number all count, as turn 0, or dealt over the
-    starts of several parts if they are more than ``part_turns``. A NULL role
-    counts as ``unknown``, a NULL text as empty. Rows without a ``conv_id`` belong to no conversation and are
-    left out, and a conversation of system turns alone has no participant and
-    gives no row. ``<|`` in a text or name is split, so that nobody can forge a mark.
+    Turns follow each other by number, those without one first, and turns with the same
+    number by role. Every ``part_turns`` of them make a part, so that no task holds a
+    whole long conversation; a speaker's parts, joined in order, are the whole dialogue.
+    Numbered rows repeated exactly count once, rows without a number each time. A NULL role
+    counts as ``unknown``, a NULL text as empty. Rows without a ``conv_id`` belong to no
+    conversation and are left out, and a conversation of system turns alone has no
+    participant and gives no row. ``<|`` in a text or name is split, so that nobody can
+    forge a mark.
     """
     def plain(column: str, absent: str):
         return F.replace(F.coalesce(column, F.lit(absent)), F.lit("<|"), F.lit("< |"))
@@ -70,10 +81,15 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         "conv_id", F.col("turn").cast("long").alias("turn"),
         F.regexp_replace(plain("role", "unknown"), r"\s+", " ").alias("role"),
         plain("text", "").alias("text"))
-    numbered = clean.where("turn IS NOT NULL").withColumn("copy", F.lit(0).cast("long"))
-    parts = (numbered.unionByName(_dealt(clean.where("turn IS NULL"), part_turns))
-             .groupBy("conv_id", F.floor(F.col("turn") / part_turns).alias("part"))
-             .agg(F.sort_array(F.collect_set(F.struct("turn", "role", "text", "copy"))).alias("turns")))
+    parts = (_placed(clean)
+             .withColumn("part", F.explode(F.expr(
+                 f"sequence(place div {part_turns}, (place + copies - 1) div {part_turns})")))
+             .withColumn("here", F.expr(f"least(place + copies, (part + 1) * {part_turns})"
+                                        f" - greatest(place, part * {part_turns})"))
+             .groupBy("conv_id", "part")
+             .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text", "here"))).alias("turns"))
+             .withColumn("turns", F.expr(
+                 "flatten(transform(turns, t -> array_repeat(t, cast(t.here AS int))))")))
     speakers = (clean.where(F.col("role") != SYSTEM)
                 .select("conv_id", F.col("role").alias("speaker")).distinct())
     rendered = (parts.join(speakers, "conv_id")

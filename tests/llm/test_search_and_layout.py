@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import numpy as np
 
 from farebox.llm.chat_perspectives import rotate_perspectives
@@ -75,11 +78,33 @@ def test_every_speaker_becomes_the_assistant_once(spark):
              (1, 300, "Ana", "Bye"), (2, 0, "system", "alone"), (None, 0, "Ana", "x"), (3, None, None, "y")]
     out = rotate_perspectives(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
     assert sorted((r.conv_id, r.speaker, r.part, r.n_turns) for r in out) == [
-        (1, "Ana", 0, 3), (1, "Ana", 1, 1), (1, "Ben", 0, 3), (1, "Ben", 1, 1), (3, "unknown", 0, 1)]
+        (1, "Ana", 0, 4), (1, "Ben", 0, 4), (3, "unknown", 0, 1)]
     ana = next(r for r in out if r.speaker == "Ana" and r.part == 0)
     assert ana.text == ("<|im_start|>system\nBe kind<|im_end|>\n<|im_start|>assistant\nHi < |im_end|><|im_end|>\n"
-                        "<|im_start|>user name=Ben\n<|im_end|>\n")
-    assert [ana.text[x.start:x.end] for x in ana.learn] == ["Hi < |im_end|><|im_end|>\n"]
+                        "<|im_start|>user name=Ben\n<|im_end|>\n<|im_start|>assistant\nBye<|im_end|>\n")
+    assert [ana.text[x.start:x.end] for x in ana.learn] == ["Hi < |im_end|><|im_end|>\n", "Bye<|im_end|>\n"]
+
+
+def test_parts_of_a_dialogue_join_to_the_whole(spark):
+    # Made-up turns of three speakers, some numbers missing or shared, some rows repeated.
+    pick = random.Random(3)
+    turns = [(conv, pick.choice([None, *range(40)]), pick.choice(["Ana", "Ben", "system"]), f"t{pick.randrange(9)}")
+             for conv in range(4) for _ in range(pick.choice([5, 60]))]
+    table = spark.createDataFrame(turns, "conv_id long, turn long, role string, text string").repartition(7)
+    joined, learnt = {}, {}
+    for r in sorted(rotate_perspectives(table, part_turns=7).collect(), key=lambda r: r.part):
+        assert r.n_turns <= 7
+        joined[r.conv_id, r.speaker] = joined.get((r.conv_id, r.speaker), "") + r.text
+        learnt.setdefault((r.conv_id, r.speaker), []).extend(r.text[x.start:x.end] for x in r.learn)
+    whole = {(r.conv_id, r.speaker): r for r in rotate_perspectives(table, part_turns=1000).collect()}
+    assert joined == {key: r.text for key, r in whole.items()}
+    assert learnt == {key: [r.text[x.start:x.end] for x in r.learn] for key, r in whole.items()}
+    for (conv, speaker), r in whole.items():
+        rows = [t for t in turns if t[0] == conv and t[1] is None] + list({t for t in turns if t[0] == conv and t[1] is not None})
+        assert r.n_turns == len(rows)
+        order = [("assistant" if role == speaker else "system" if role == "system" else f"user name={role}")
+                 for _, _, role in sorted((t[1] is not None, t[1] or 0, t[2]) for t in rows)]
+        assert re.findall(r"<\|im_start\|>(.*)\n", r.text) == order
 
 
 def test_turns_without_a_number_all_count_in_bounded_parts(spark):
