@@ -14,6 +14,10 @@ from farebox.session import run_folder
 
 PART_TURNS = 256
 SYSTEM = "system"
+#: Stands for a missing turn number; it comes before all others.
+UNNUMBERED = -2**63
+#: The order of turns within a conversation.
+ORDER = ["turn", "role", "text_hash"]
 
 #: Head of each turn, its content with the end mark, and whether it is learnt.
 _TURNS = r"""transform(turns, t -> named_struct(
@@ -32,28 +36,26 @@ _SPANS = """aggregate(rendered, named_struct('at', 0L, 'spans', cast(array() AS
 
 
 def _placed(turns: DataFrame) -> DataFrame:
-    """Distinct turns with how many ``copies`` count and the ``place`` of the first in its conversation.
+    """Distinct turns, without text, with how many ``copies`` count and the ``place`` of the first.
 
     Places come from two counts: turns before one's own stretch of the sorted table, and
     before oneself within it. So even a huge conversation is spread over many tasks.
     """
     spark = turns.sparkSession
-    copies = F.when(F.col("turn").isNull(), F.count("*")).otherwise(1).cast("long")
-    order = ["turn", "role", "text_hash"]
+    copies = F.when(F.col("turn") == UNNUMBERED, F.count("*")).otherwise(1).cast("long")
     # A stretch is the task that sorted it, so it is written down before it is used.
     folder = run_folder(spark, "chat_perspectives")
-    (turns.groupBy("conv_id", "turn", "role", "text").agg(copies.alias("copies"))
-     .withColumn("text_hash", F.xxhash64("text"))
-     .repartitionByRange("conv_id", *order).withColumn("stretch", F.spark_partition_id())
+    (turns.groupBy("conv_id", *ORDER).agg(copies.alias("copies"))
+     .repartitionByRange("conv_id", *ORDER).withColumn("stretch", F.spark_partition_id())
      .write.parquet(folder))
     placed = spark.read.parquet(folder)
     earlier = Window.partitionBy("conv_id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
     before = (placed.groupBy("conv_id", "stretch").agg(F.sum("copies").alias("n"))
               .select("conv_id", "stretch", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before")))
-    within = (Window.partitionBy("conv_id", "stretch").orderBy(*order, "text")
+    within = (Window.partitionBy("conv_id", "stretch").orderBy(*ORDER)
               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     return (placed.withColumn("so_far", F.sum("copies").over(within)).join(before, ["conv_id", "stretch"])
-            .select("conv_id", "role", "text", "copies",
+            .select("conv_id", *ORDER, "copies",
                     (F.col("before") + F.col("so_far") - F.col("copies")).alias("place")))
 
 
@@ -78,10 +80,11 @@ def rotate_perspectives(turns: DataFrame, part_turns: int = PART_TURNS) -> DataF
         return F.replace(F.coalesce(column, F.lit(absent)), F.lit("<|"), F.lit("< |"))
 
     clean = turns.where("conv_id IS NOT NULL").select(
-        "conv_id", F.col("turn").cast("long").alias("turn"),
+        "conv_id", F.coalesce(F.col("turn").cast("long"), F.lit(UNNUMBERED)).alias("turn"),
         F.regexp_replace(plain("role", "unknown"), r"\s+", " ").alias("role"),
-        plain("text", "").alias("text"))
-    parts = (_placed(clean)
+        plain("text", "").alias("text")).withColumn("text_hash", F.xxhash64("text"))
+    parts = (clean.groupBy("conv_id", *ORDER).agg(F.min("text").alias("text"))
+             .join(_placed(clean), ["conv_id", *ORDER])
              .withColumn("part", F.explode(F.expr(
                  f"sequence(place div {part_turns}, (place + copies - 1) div {part_turns})")))
              .withColumn("here", F.expr(f"least(place + copies, (part + 1) * {part_turns})"
