@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.columns import name_key
 from farebox.operators.disruptions import close_open_intervals
+from farebox.session import run_folder
 
 _TOTALS = ["journeys", "passengers", "with_passengers"]
 
@@ -56,13 +57,21 @@ def line_disruption_journey_impact(intervals: DataFrame, lines: DataFrame, journ
 
     A disruption without an end counts journeys up to ``as_of``. One of an
     unknown line, or without journeys, stays with a count of 0.
+
+    Disruptions and counts are both needed several times, so each is worked out
+    once and read back from storage.
     """
+    spark = journeys.sparkSession
+    folder = run_folder(spark, "line_disruption_journey_impact")
     modes = lines.select("line_id", name_key(F.col("transport_mode")).alias("mode"))
-    spans = (close_open_intervals(intervals.withColumn("ends", F.col("end_time")), as_of)
-             .withColumn("until", F.greatest("start_time", "end_time")).join(modes, "line_id", "left"))
+    (close_open_intervals(intervals.withColumn("ends", F.col("end_time")), as_of)
+     .withColumn("until", F.greatest("start_time", "end_time")).join(modes, "line_id", "left")
+     .write.parquet(f"{folder}/disruptions"))
+    spans = spark.read.parquet(f"{folder}/disruptions")
     moments = (spans.where("mode IS NOT NULL")
                .select("mode", F.explode(F.array("start_time", "until")).alias("at")).distinct())
-    counted = journeys_before(journeys, moments)
+    journeys_before(journeys, moments).write.parquet(f"{folder}/counts")
+    counted = spark.read.parquet(f"{folder}/counts")
     start, end = (counted.select("mode", F.col("at").alias(at), *[F.col(t).alias(f"{t}_{at}") for t in _TOTALS])
                   for at in ("start_time", "until"))
     during = {t: F.coalesce(F.col(f"{t}_until") - F.col(f"{t}_start_time"), F.lit(0)) for t in _TOTALS}

@@ -60,9 +60,11 @@ def decoded_body(body: Column) -> Column:
     """
     kinds = F.when(body.rlike(_TEXT_LIKE_OBJECT),
                    F.transform(F.try_parse_json(body).cast("array<variant>"), F.schema_of_variant))
-    is_text = lambda at: F.coalesce(F.get(kinds, at) == "STRING", F.lit(False))
-    entries = F.transform(F.from_json(body, "array<string>", STRICT_JSON),
-                          lambda entry, at: F.from_json(F.when(~is_text(at), entry), ENTRY_SCHEMA, STRICT_JSON))
+    # Entries meet their kinds in pairs, so a body is searched once and not for every entry.
+    entries = F.zip_with(F.from_json(body, "array<string>", STRICT_JSON),
+                         F.coalesce(kinds, F.array().cast("array<string>")),
+                         lambda entry, kind: F.from_json(F.when(~kind.eqNullSafe(F.lit("STRING")), entry),
+                                                         ENTRY_SCHEMA, STRICT_JSON))
     return F.when(is_json_array(body), entries)
 
 
@@ -82,10 +84,10 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 def payload_entries(polls: DataFrame) -> DataFrame:
     """One row per line entry of every successful poll, with its 0-based position."""
-    decoded = poll_outcome(polls).where(F.col("failure").isNull())
-    return decoded.select(
+    # A body that is no array gives no rows here, so none is decoded a second time to filter it.
+    return polls.where(F.col("http_status") == 200).select(
         "poll_id", "requested_at",
-        F.posexplode("entries").alias("entry_index", "entry")).select(
+        F.posexplode(decoded_body(F.col("body"))).alias("entry_index", "entry")).select(
         "poll_id", "requested_at", F.col("entry_index").cast("int"),
         F.col("entry.id").alias("id"), F.col("entry.name").alias("name"),
         F.col("entry.lineStatuses").alias("line_statuses"))
