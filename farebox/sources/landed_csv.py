@@ -115,20 +115,20 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     first = F.regexp_replace("line", "^\ufeff", "")
     headers = (clean.where(F.col("line_number") == 1)
                .select("file_name", _field_values(split_fields(first)).alias("header")))
+    # Columns are looked up once per file; a missing one has place -1, where no field is.
+    places = headers.select("file_name", F.size("header").alias("header_count"), *[
+        (F.array_position("header", F.lit(name)) - 1).cast("int").alias(f"_{name}")
+        for name in JOURNEY_DATA_COLUMNS])
     # The split happens before the join, so it is evaluated once per line
     # rather than once per output column after projections are collapsed.
     data = (clean.where((F.col("line_number") > 1) & (F.col("line") != ""))
             .withColumn("_fields", _field_values(split_fields(F.col("line")))))
-    joined = data.join(headers, "file_name", "left")
-    values = []
-    for name in JOURNEY_DATA_COLUMNS:
-        pos = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        raw = F.get(F.col("_fields"), pos - F.lit(1))
-        values.append(F.when(pos > 0, F.nullif(raw, F.lit(""))).alias(name))
-    return (joined
+    values = [F.nullif(F.get("_fields", F.col(f"_{name}")), F.lit("")).alias(name)
+              for name in JOURNEY_DATA_COLUMNS]
+    return (data.join(places, "file_name", "left")
             .select("file_name", "landed_at", "line_number", "line", *values,
                     F.size("_fields").alias("field_count"),
-                    F.coalesce(F.size("header"), F.lit(0)).alias("header_count")))
+                    F.coalesce("header_count", F.lit(0)).alias("header_count")))
 
 
 def parse_timestamp_text(text: Column) -> Column:
@@ -158,35 +158,33 @@ def typed_lines(scanned: DataFrame) -> DataFrame:
     Keeps ``file_name, landed_at, line_number, line``; adds the ten typed
     journey columns and ``reason`` (NULL for an accepted line).
     """
-    text = {c: _as_null(F.col(c)) for c in JOURNEY_DATA_COLUMNS}
-    ts = parse_timestamp_text(text["timestamp"])
-    ints = {c: _integer(text[c]) for c in INTEGER_COLUMNS}
-    fare = text["fare_amount"].try_cast("decimal(10,2)")
-    peak_text = F.lower(text["is_peak"])
-    peak = F.when(peak_text == "true", F.lit(True)).when(peak_text == "false", F.lit(False))
-    bad_number = F.lit(False)
+    source = ["file_name", "landed_at", "line_number", "line"]
+    texts = scanned.select(*source, "field_count", "header_count",
+                           *[_as_null(F.col(c)).alias(c) for c in JOURNEY_DATA_COLUMNS])
+    peak_text = F.lower("is_peak")
+    types = {
+        "timestamp": parse_timestamp_text(F.col("timestamp")),
+        **{c: _integer(F.col(c)) for c in INTEGER_COLUMNS},
+        "fare_amount": F.col("fare_amount").try_cast("decimal(10,2)"),
+        "is_peak": F.when(peak_text == "true", F.lit(True)).when(peak_text == "false", F.lit(False)),
+    }
+    typed = texts.select("*", *[value.alias(f"_{c}") for c, value in types.items()])
+
+    def unread(name: str) -> Column:
+        return F.col(name).isNotNull() & F.col(f"_{name}").isNull()
+
+    bad_number = unread("fare_amount")
     for c in INTEGER_COLUMNS:
-        bad_number = bad_number | (text[c].isNotNull() & ints[c].isNull())
-    bad_number = bad_number | (text["fare_amount"].isNotNull() & fare.isNull())
+        bad_number = bad_number | unread(c)
     reason = (F.when(F.col("field_count") != F.col("header_count"), F.lit("field_count"))
-              .when(ts.isNull(), F.lit("timestamp"))
+              .when(F.col("_timestamp").isNull(), F.lit("timestamp"))
               .when(bad_number, F.lit("number"))
-              .when(text["is_peak"].isNotNull() & peak.isNull(), F.lit("boolean")))
-    typed = {
-        "journey_id": text["journey_id"],
-        "timestamp": ts,
-        "transport_mode": text["transport_mode"],
-        "station_start": text["station_start"],
-        "station_end": text["station_end"],
-        "passenger_count": ints["passenger_count"],
-        "journey_duration": ints["journey_duration"],
-        "fare_amount": fare,
-        "is_peak": peak,
-        "day_of_week": ints["day_of_week"],
-    }
-    return scanned.select("file_name", "landed_at", "line_number", "line",
-                          *[typed[c].alias(c) for c in JOURNEY_DATA_COLUMNS],
-                          reason.alias("reason"))
+              .when(unread("is_peak"), F.lit("boolean")))
+    # A line leaves as a list of one, so that a filter on its reason works on the
+    # typed line instead of typing the line once more.
+    line = F.struct(*source, *[F.col(f"_{c}" if c in types else c).alias(c) for c in JOURNEY_DATA_COLUMNS],
+                    reason.alias("reason"))
+    return typed.select(F.inline(F.array(line)))
 
 
 def with_date_parts(df: DataFrame, timestamp_column: str = "timestamp") -> DataFrame:

@@ -8,7 +8,7 @@ import json
 from farebox.functions.columns import utc_timestamp
 from farebox.operators import disruptions, impact
 from farebox.schemas import JOURNEY_SCHEMA
-from farebox.sources import status_feed
+from farebox.sources import landed_csv, status_feed
 
 NOON = dt.datetime(2024, 1, 5, 12, tzinfo=dt.timezone.utc)
 
@@ -25,6 +25,15 @@ def _polls(spark):
                                  "poll_id long, requested_at timestamp, http_status int, body string")
 
 
+def test_accepted_lines_are_typed_once(spark):
+    lines = spark.createDataFrame([("a.csv", NOON, 1, "timestamp,journey_id"), ("a.csv", NOON, 2, "2024-01-05 09:00:00,J1"),
+                                   ("a.csv", NOON, 3, "never,J2")],
+                                  "file_name string, landed_at timestamp, line_number int, line string")
+    accepted = landed_csv.accepted_journeys(landed_csv.typed_lines(landed_csv.scan_lines(lines)))
+    assert [row.journey_id for row in accepted.collect()] == ["J1"]
+    assert _plan(accepted).count(landed_csv.TIMESTAMP_FORMAT) == 1
+
+
 def test_poll_entries_are_decoded_once(spark):
     records = status_feed.status_records(_polls(spark))
     assert [(r.poll_id, r.entry_index, r.line_id) for r in records.orderBy("entry_index").collect()] == [
