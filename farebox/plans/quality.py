@@ -170,13 +170,14 @@ def deduplicate_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def quarantine_invalid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Journeys split into accepted and quarantined rows in one write.
+    """Journeys split into the processed zone (``accepted=true``) and the quarantine.
 
-    The rows are written once, partitioned by the ``accepted`` flag, so the
-    processed zone (``accepted=true``) and the quarantine (``accepted=false``,
-    with ``failed_rules``) come from a single pass over the input.
+    Each zone is written in a scan of its own: one write of both would first sort
+    the rows of every task by zone, in memory that grows with the input files.
     """
     target = f"{run_folder(spark, 'quarantine_invalid')}/journeys"
     checked = Q.quarantine_invalid(_journeys(spark, tables_dir))
-    checked.write.mode("overwrite").partitionBy("accepted").parquet(target)
+    for accepted in (True, False):
+        (checked.where(F.col("accepted") == accepted).drop("accepted")
+         .write.parquet(f"{target}/accepted={str(accepted).lower()}"))
     return spark.read.schema(checked.schema).parquet(target).select(*checked.columns)

@@ -7,6 +7,7 @@ import json
 
 from farebox.functions.columns import utc_timestamp
 from farebox.operators import disruptions, impact
+from farebox.plans import quality
 from farebox.schemas import JOURNEY_SCHEMA
 from farebox.sources import landed_csv, status_feed
 
@@ -51,3 +52,17 @@ def test_impact_reads_disruptions_and_journeys_once_counted(spark, scratch):
         utc_timestamp("2024-02-01 00:00:00"))
     assert [row.journey_count for row in found.collect()] == [0]
     assert not [name for name in found.inputFiles() if scratch in name]
+
+
+def test_each_zone_of_checked_journeys_is_written_by_itself(spark, scratch):
+    rows = [("J1", NOON, "Bus", "a", "b", 1, 5), (None, NOON, "Bus", "a", "b", 1, 5)]
+    spark.createDataFrame(rows, "journey_id string, timestamp timestamp, transport_mode string, station_start string, "
+                                "station_end string, passenger_count int, journey_duration int"
+                          ).coalesce(1).write.parquet(f"{scratch}/journeys.parquet")
+    checked = quality.quarantine_invalid(spark, scratch)
+    assert {(r.journey_id, r.accepted, tuple(r.failed_rules)) for r in checked.collect()} == {
+        ("J1", True, ()), (None, False, ("missing_journey_id",))}
+    # Files of one write share the middle part of their names.
+    writes = {zone: {name.rsplit("/", 1)[1].split("-", 2)[2].split(".")[0] for name in checked.inputFiles() if zone in name}
+              for zone in ("accepted=true", "accepted=false")}
+    assert all(writes.values()) and not writes["accepted=true"] & writes["accepted=false"]
