@@ -30,6 +30,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import read_timestamp
 from farebox.schemas import JOURNEY_DATA_COLUMNS
 from farebox.session import run_folder
 
@@ -40,7 +41,7 @@ FIELD_PATTERN = r',((?:[^",]++|"[^"]*+(?:"|\z))*+)'
 # Accepted timestamp text: date, a space or T, time, up to six fraction
 # digits, then optionally Z or a +HH:MM / -HH:MM offset.
 TIMESTAMP_TEXT_PATTERN = (
-    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?$")
+    r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?\z")
 TIMESTAMP_FORMAT = "yyyy-MM-dd['T'][' ']HH:mm:ss[.SSSSSS][XXX]"
 
 # Integer text: digits with an optional sign and an optional all-zero fraction.
@@ -96,8 +97,10 @@ def unquote(field: Column) -> Column:
     return F.when(whole, F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
 
 
-def _field_values(fields: Column) -> Column:
-    return F.transform(fields, unquote)
+def _field_values(line: Column) -> Column:
+    """The fields of a line without their quotes. Most lines have none and are cut at each comma."""
+    return (F.when(line.contains('"'), F.transform(split_fields(line), unquote))
+            .otherwise(F.split(line, ",")))
 
 
 def scan_lines(lines: DataFrame) -> DataFrame:
@@ -114,18 +117,17 @@ def scan_lines(lines: DataFrame) -> DataFrame:
     # Some editors begin a file with a mark of its byte order.
     first = F.regexp_replace("line", "^\ufeff", "")
     headers = (clean.where(F.col("line_number") == 1)
-               .select("file_name", _field_values(split_fields(first)).alias("header")))
+               .select("file_name", _field_values(first).alias("header")))
     # Columns are looked up once per file; a missing one has place -1, where no field is.
     places = headers.select("file_name", F.size("header").alias("header_count"), *[
         (F.array_position("header", F.lit(name)) - 1).cast("int").alias(f"_{name}")
         for name in JOURNEY_DATA_COLUMNS])
-    # The split happens before the join, so it is evaluated once per line
-    # rather than once per output column after projections are collapsed.
-    data = (clean.where((F.col("line_number") > 1) & (F.col("line") != ""))
-            .withColumn("_fields", _field_values(split_fields(F.col("line")))))
+    data = clean.where((F.col("line_number") > 1) & (F.col("line") != ""))
     values = [F.nullif(F.get("_fields", F.col(f"_{name}")), F.lit("")).alias(name)
               for name in JOURNEY_DATA_COLUMNS]
+    # Lines are split after the join, so that a shuffle moves each text once and not its fields too.
     return (data.join(places, "file_name", "left")
+            .withColumn("_fields", _field_values(F.col("line")))
             .select("file_name", "landed_at", "line_number", "line", *values,
                     F.size("_fields").alias("field_count"),
                     F.coalesce("header_count", F.lit(0)).alias("header_count")))
@@ -140,7 +142,7 @@ def parse_timestamp_text(text: Column) -> Column:
     spaces give NULL.
     """
     shaped = text.rlike(TIMESTAMP_TEXT_PATTERN)
-    return F.when(shaped, F.try_to_timestamp(text, F.lit(TIMESTAMP_FORMAT)))
+    return F.when(shaped, read_timestamp(text, TIMESTAMP_FORMAT))
 
 
 def _as_null(text: Column) -> Column:
@@ -148,7 +150,7 @@ def _as_null(text: Column) -> Column:
 
 
 def _integer(text: Column) -> Column:
-    whole = F.regexp_extract(text, r"^([+-]?\d+)", 1)
+    whole = F.substring_index(text, ".", 1)
     return F.when(text.rlike(INTEGER_TEXT_PATTERN), whole.try_cast("int"))
 
 

@@ -42,6 +42,17 @@ def test_poll_entries_are_decoded_once(spark):
     assert _plan(disruptions.disruption_intervals(records)).count("StructField(lineStatuses") == 1
 
 
+def test_landed_lines_are_shuffled_without_their_fields(spark):
+    lines = spark.createDataFrame([("a.csv", NOON, 1, "journey_id,station_start"), ("a.csv", NOON, 2, "J1,Mill Lane"),
+                                   ("a.csv", NOON, 3, 'J2,"Mill, ""Old"" Lane"'), ("a.csv", NOON, 4, "J3,")],
+                                  "file_name string, landed_at timestamp, line_number int, line string")
+    scanned = landed_csv.scan_lines(lines)
+    assert {(r.journey_id, r.station_start, r.field_count) for r in scanned.collect()} == {
+        ("J1", "Mill Lane", 2), ("J2", 'Mill, "Old" Lane', 2), ("J3", None, 2)}
+    after, before = _plan(scanned).split("Join", 1)
+    assert "_fields" in after and "_fields" not in before
+
+
 def test_impact_reads_disruptions_and_journeys_once_counted(spark, scratch):
     status_feed.status_records(_polls(spark)).write.parquet(f"{scratch}/records")
     intervals = disruptions.disruption_intervals(spark.read.parquet(f"{scratch}/records"))
