@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.functions.columns import read_timestamp
+
 # Fields read from each line entry of a status response.
 ENTRY_SCHEMA = (
     "id string, name string, "
@@ -24,7 +26,7 @@ ENTRY_SCHEMA = (
 MESSAGE_SCHEMA = "line_id string, line_name string, status string, reason string, timestamp string"
 
 # Event-time text of a message: ISO date and time, optional fraction, no zone.
-MESSAGE_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+MESSAGE_TIMESTAMP_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 
 # Text form of record timestamps in archives and messages (UTC, no suffix).
 RECORD_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -168,14 +170,13 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     decoded = messages.withColumn("_r", parsed)
     text = F.col("_r.timestamp")
     event_time = F.when(text.rlike(MESSAGE_TIMESTAMP_PATTERN),
-                        F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]")))
-    return (decoded.withColumn("event_time", event_time)
-            .where(F.col("event_time").isNotNull())
-            .select("sequence_number", "shard_id", "partition_key", "arrival_time",
-                    F.col("_r.line_id").alias("line_id"),
-                    F.col("_r.line_name").alias("line_name"),
-                    F.col("_r.status").alias("status"),
-                    F.col("_r.reason").alias("reason"), "event_time"))
+                        read_timestamp(text, "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"))
+    # A record leaves as a list of one, so that filters on its time do not decode it once more.
+    record = F.struct("sequence_number", "shard_id", "partition_key", "arrival_time",
+                      *[F.col(f"_r.{name}").alias(name)
+                        for name in ("line_id", "line_name", "status", "reason")],
+                      event_time.alias("event_time"))
+    return decoded.select(F.inline(F.array(record))).where(F.col("event_time").isNotNull())
 
 
 def distinct_messages(messages: DataFrame) -> DataFrame:

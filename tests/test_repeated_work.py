@@ -53,6 +53,16 @@ def test_landed_lines_are_shuffled_without_their_fields(spark):
     assert "_fields" in after and "_fields" not in before
 
 
+def test_messages_are_decoded_once(spark):
+    data = json.dumps({"line_id": "amber", "status": "Minor Delays", "timestamp": "2024-01-05T11:00:00"})
+    messages = spark.createDataFrame([("1", "s", "amber", NOON, data), ("2", "s", "amber", NOON, "{")],
+                                     "sequence_number string, shard_id string, partition_key string, "
+                                     "arrival_time timestamp, data string")
+    on_time = status_feed.decode_messages(messages).where("arrival_time >= event_time")
+    assert [(r.line_id, r.event_time.hour) for r in on_time.collect()] == [("amber", 11)]
+    assert _plan(on_time).count("from_json(") == 1
+
+
 def test_impact_reads_disruptions_and_journeys_once_counted(spark, scratch):
     status_feed.status_records(_polls(spark)).write.parquet(f"{scratch}/records")
     intervals = disruptions.disruption_intervals(spark.read.parquet(f"{scratch}/records"))
