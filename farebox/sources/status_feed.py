@@ -48,9 +48,9 @@ def is_json_array(text: Column) -> Column:
     an object and inside an array: nothing that follows a value fits both.
     """
     in_object = F.json_object_keys(F.concat(F.lit('{"a":'), text, F.lit("}")))
-    in_array = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", STRICT_JSON)
-    return (F.btrim(text, F.lit(" \t\r\n")).startswith("[")
-            & F.coalesce((F.size(in_object) == 1) & (F.size(in_array) == 1), F.lit(False)))
+    in_array = F.json_array_length(F.concat(F.lit("["), text, F.lit("]")))
+    return (F.ltrim(text, F.lit(" \t\r\n")).startswith("[")
+            & F.coalesce((F.size(in_object) == 1) & (in_array == 1), F.lit(False)))
 
 
 def decoded_body(body: Column) -> Column:
@@ -60,7 +60,9 @@ def decoded_body(body: Column) -> Column:
     leaves the others alone. A text entry is no object, even if it holds JSON;
     kinds of entries are only looked up in bodies that may have one.
     """
-    kinds = F.when(body.rlike(_TEXT_LIKE_OBJECT),
+    # Few bodies hold a quote before a brace, so the pattern seldom has to search one.
+    quoted_brace = F.replace(body, F.lit(" "), F.lit("")).contains('"{')
+    kinds = F.when(quoted_brace & body.rlike(_TEXT_LIKE_OBJECT),
                    F.transform(F.try_parse_json(body).cast("array<variant>"), F.schema_of_variant))
     # Entries meet their kinds in pairs, so a body is searched once and not for every entry.
     entries = F.zip_with(F.from_json(body, "array<string>", STRICT_JSON),
