@@ -29,8 +29,8 @@ from farebox.session import run_folder
 
 CAPACITY = 4096
 END_ID = 1
-#: Words whose ids a worker remembers between batches before it starts afresh.
-REMEMBERED_WORDS = 1_000_000
+#: Words whose ids a worker remembers before it forgets those not met since the last time.
+REMEMBERED_WORDS = 100_000
 #: A last letter and the ASCII punctuation after it, apostrophes apart. Lower-casing
 #: U+0130 ends it in a mark, which belongs to the punctuation.
 TRAILING = r"([^\PL\x{130}])([!-&(-/:-@\[-`{-~]+)$"
@@ -48,10 +48,11 @@ def _gather(flat: np.ndarray, sizes: np.ndarray, codes: np.ndarray) -> tuple[np.
 class WordTokenizer:
     """Token ids of whole texts from a vocabulary that never joins words across white space.
 
-    Each distinct word is encoded once and remembered, in lower case and apart
+    Each distinct word of a batch is encoded by itself, in lower case and apart
     from punctuation after its last letter, where such a vocabulary splits
     anyway. The ids are those that encoding the whole text would give. Words
-    that may hold the name of a special token are encoded as they stand.
+    that may hold the name of a special token are encoded as they stand. Words
+    that keep coming up are remembered, so memory does not grow with the texts.
     """
 
     def __init__(self, path: str):
@@ -60,6 +61,7 @@ class WordTokenizer:
 
         self._encode = Tokenizer.from_file(path).encode_batch_fast
         self._known: dict[str, bytes] = {}
+        self._older: dict[str, bytes] = {}
 
     def ids(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the texts one after the other, and where each text's begin and end."""
@@ -69,10 +71,16 @@ class WordTokenizer:
         parts = split_words(pc.if_else(special, words.dictionary, split), lower=False)
         names = parts.dictionary.to_pylist()
         if len(self._known) > REMEMBERED_WORDS:
-            self._known.clear()
-        new = [x for x in names if x not in self._known]
-        for start in range(0, len(new), 10_000):
-            some = new[start:start + 10_000]
+            self._known, self._older = {}, self._known
+        new = []
+        for name in names:
+            if name not in self._known:
+                if name in self._older:
+                    self._known[name] = self._older[name]
+                else:
+                    new.append(name)
+        for start in range(0, len(new), 2_000):
+            some = new[start:start + 2_000]
             for name, encoded in zip(some, self._encode(some, add_special_tokens=False)):
                 self._known[name] = array("I", encoded.ids).tobytes()
         coded = [self._known[x] for x in names]

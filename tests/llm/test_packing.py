@@ -8,8 +8,10 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 from tokenizers import Tokenizer
 
+from farebox.llm import packing
 from farebox.llm.packing import pack_documents, plan_slots
 from tests.llm.samples import DOC_SCHEMA, documents, odd_rows, words
 
@@ -39,6 +41,20 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences(spark):
     assert len(sequences) <= sum(r.length for r in got) / 128 * 1.02 + 1
 
 
+def test_word_memory_stays_small_and_keeps_common_words(monkeypatch):
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    tokenizer, encoded = packing.WordTokenizer(VOCABULARY), []
+    encode = tokenizer._encode
+    tokenizer._encode = lambda some, **options: encoded.extend(some) or encode(some, **options)
+    plain = Tokenizer.from_file(VOCABULARY)
+    for n in range(40):
+        text = "common words " + " ".join(f"rare{n}x{i}" for i in range(20))
+        ids, _ = tokenizer.ids(pa.array([text]))
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids
+        assert len(tokenizer._known) + len(tokenizer._older) <= 2 * (50 + 22)
+    assert encoded.count("common") == 1
+
+
 def test_empty_table_and_plan_without_documents(spark):
     assert pack_documents(spark.createDataFrame([], DOC_SCHEMA), VOCABULARY).collect() == []
     assert len(plan_slots({}, 10)) == 0
