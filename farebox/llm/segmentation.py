@@ -30,6 +30,8 @@ SPACE = "\u2581"
 #: Chunks that a worker remembers between batches before it starts afresh.
 REMEMBERED_CHUNKS = 700_000
 MISSING = object()
+#: Characters over which the pieces that begin a stretch are remembered.
+WINDOW = 4
 _LATIN = r"A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u024f"
 #: Ways to cut a text where no piece can lie, finest first: at word starts and
 #: between Latin letters and other characters, at word starts, or nowhere.
@@ -64,11 +66,21 @@ class PieceLattice:
         self.byte_score = min(score for score, _ in usual.values()) - 1
         #: Every beginning of a piece; those that are no piece themselves have None.
         self.pieces = {x[:i]: None for x in usual for i in range(1, len(x))} | usual
-        self.remembered: dict[str, tuple[float, float, bytes]] = {}
+        self.forget()
         self.chunk = next(x for x in CHUNKS if all(map(x.fullmatch, usual)))
         self.spelt = {i: x.encode() for i, x in enumerate(self.names)}
         self.spelt |= {i: bytes([x]) for x, i in self.bytes.items()}
 
+    def forget(self) -> None:
+        """Start afresh with no chunk remembered."""
+        #: The number of each remembered chunk, and by number what ``learn`` found.
+        self.remembered: dict[str, int] = {}
+        self.scores, self.losses, self.coded = array("d"), array("d"), []
+        #: By the next few characters: the pieces that begin there, and whether longer ones may.
+        self.ahead: dict[str, tuple[list[tuple[int, float, tuple]], bool]] = {}
+        #: Remembered chunks whose ids stand for another text.
+        self.unfaithful: set[str] = set()
+
     def best(self, chunk: str, count: int) -> list[tuple[float, list[int]]]:
         """The ``count`` best segmentations of a chunk, as score and piece ids.
 
@@ -113,37 +125,48 @@ class PieceLattice:
                                          behind + score, (ids, path)))
         return results
 
-    def summary(self, chunk: str) -> tuple[float, float, bytes]:
-        """A chunk's best score, what its second-best loses, and the best ids, by Viterbi alone."""
-        size, lookup = len(chunk), self.pieces.get
+    def learn(self, chunk: str) -> int:
+        """Remember a chunk's best score, what its second-best loses, and the best ids, by Viterbi alone."""
+        size, ahead, lookup = len(chunk), self.ahead.get, self.pieces.get
         first, second = [0.0] + [-math.inf] * size, [-math.inf] * (size + 1)
         came, by = [0] * (size + 1), [()] * (size + 1)
         for start in range(size):
-            here, after, end, found = first[start], second[start], start + 1, lookup(chunk[start])
-            if not found:
-                found = self.spell(chunk[start])
-            while True:
-                if found:
-                    score = found[0]
-                    reached = here + score
-                    if reached > first[end]:
-                        second[end] = max(first[end], after + score)
-                        first[end], came[end], by[end] = reached, start, found
-                    elif reached > second[end]:
-                        second[end] = reached
-                end += 1
-                if end > size:
-                    break
-                found = lookup(chunk[start:end], MISSING)
-                if found is MISSING:
-                    break
-        at, path = size, []
+            here, after, window = first[start], second[start], chunk[start:start + WINDOW]
+            ways, longer = ahead(window) or self.look_ahead(window)
+            if longer:
+                ways, end = ways.copy(), start + WINDOW + 1
+                while end <= size and (found := lookup(chunk[start:end], MISSING)) is not MISSING:
+                    if found:
+                        ways.append((end - start, found[0], found))
+                    end += 1
+            for length, score, found in ways:
+                end, reached = start + length, here + score
+                if reached > (best := first[end]):
+                    other = after + score
+                    second[end] = best if best > other else other
+                    first[end], came[end], by[end] = reached, start, found
+                elif reached > second[end]:
+                    second[end] = reached
+        at, ids = size, []
         while at:
-            path.append(by[at][1:])
+            ids += by[at][:0:-1]
             at = came[at]
-        ids = array("i", [i for x in reversed(path) for i in x]).tobytes()
-        self.remembered[chunk] = found = (first[size], first[size] - second[size], ids)
-        return found
+        ids.reverse()
+        if b"".join([self.spelt[i] for i in ids]) != chunk.encode("utf-8", "replace"):
+            self.unfaithful.add(chunk)
+        self.remembered[chunk] = number = len(self.coded)
+        self.scores.append(first[size])
+        self.losses.append(first[size] - second[size])
+        self.coded.append(array("i", ids).tobytes())
+        return number
+
+    def look_ahead(self, window: str) -> tuple[list[tuple[int, float, tuple]], bool]:
+        """The pieces that ``window`` begins with, as length, score and piece, and whether it begins longer ones."""
+        found = [self.pieces.get(window[:end]) for end in range(1, len(window) + 1)]
+        found[0] = found[0] or self.spell(window[0])
+        ways = [(length, x[0], x) for length, x in enumerate(found, 1) if x]
+        self.ahead[window] = result = ways, len(window) == WINDOW and window in self.pieces
+        return result
 
     def spell(self, character: str) -> tuple:
         """A character without a piece as bytes: the score, then the ids."""
@@ -157,14 +180,24 @@ class PieceLattice:
 
     def segment(self, text: str, count: int) -> tuple[bytes, float, list[dict]]:
         """The best ids of a text, their score, and up to ``count - 1`` further choices."""
+        return self.segment_and_decode(text, count)[:3]
+
+    def segment_and_decode(self, text: str, count: int) -> tuple[bytes, float, list[dict], bool]:
+        """As ``segment``, and whether the best ids decode to the very text.
+
+        They do if each chunk's ids do and no space was written as ``SPACE``.
+        """
         chunks = self.chunk.findall(SPACE + text.replace(" ", SPACE))
         if len(self.remembered) > REMEMBERED_CHUNKS:
-            self.remembered.clear()
-        known, learn = self.remembered.get, self.summary
-        found = [known(x) or learn(x) for x in chunks]
-        scores, losses, coded = zip(*found)
-        total, losses = math.fsum(scores), np.array(losses)
-        deeper = min(count - 1, len(found))
+            self.forget()
+        known, learn = self.remembered, self.learn
+        numbers = [known[x] if x in known else learn(x) for x in chunks]
+        coded = [self.coded[i] for i in numbers]
+        places = np.array(numbers)
+        total = math.fsum(np.frombuffer(self.scores)[places].tolist())
+        losses = np.frombuffer(self.losses)[places]
+        decodes = SPACE not in text and self.unfaithful.isdisjoint(chunks if self.unfaithful else ())
+        deeper = min(count - 1, len(chunks))
         cheapest = np.sort(np.argpartition(losses, deeper - 1)[:deeper]) if deeper else []
         choices: list[tuple[float, tuple]] = [(0.0, ())]
         for at in cheapest:
@@ -172,11 +205,11 @@ class PieceLattice:
             choices = heapq.nsmallest(count, (
                 (loss + own[0][0] - score, changes + ((int(at), i, tuple(ids)),) * (i > 0))
                 for loss, changes in choices for i, (score, ids) in enumerate(own)))
-        ends = np.cumsum([0, *map(len, coded)]) // 4
+        starts = {int(at): sum(map(len, coded[:at])) // 4 for at in cheapest}
         others = [{"score": total - loss, "changes": [
-            {"start": ends[at], "end": ends[at + 1], "ids": ids} for at, _, ids in changes]}
-            for loss, changes in choices[1:]]
-        return b"".join(coded), total, others
+            {"start": starts[at], "end": starts[at] + len(coded[at]) // 4, "ids": ids}
+            for at, _, ids in changes]} for loss, changes in choices[1:]]
+        return b"".join(coded), total, others, decodes
 
 
 def applied(best: list[int], changes: list[dict]) -> list[int]:
@@ -201,10 +234,10 @@ def _segmented(model_file: str, count: int):
         for batch in text_slices(batches, "text"):
             coded, scores, decodes, others = [], [], [], []
             for text in batch.column("text").to_pylist():
-                ids, score, more = pieces.segment(text or "", count)
+                ids, score, more, same = pieces.segment_and_decode(text or "", count)
                 coded.append(ids)
                 scores.append(score)
-                decodes.append(pieces.decode(array("i", ids)) == (text or ""))
+                decodes.append(same)
                 others.append(more)
             ends = np.cumsum([0, *map(len, coded)], dtype=np.int64) // 4
             ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()),

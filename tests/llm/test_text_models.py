@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from farebox.llm import hidden_markov, quality_rules
-from farebox.llm.segmentation import SPACE, applied, best_segmentations, lattice
+from farebox.llm.segmentation import SPACE, PieceLattice, applied, best_segmentations, lattice
 from tests.llm.samples import DOC_SCHEMA, documents, odd_rows, words
 
 MODEL = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -55,6 +55,24 @@ def test_repeated_letters_do_not_multiply_choices():
         assert score >= others[0]["score"] >= others[-1]["score"]
 
 
+def test_words_of_the_same_letters_share_their_lookups():
+    class Counted(dict):
+        asked = 0
+
+        def get(self, *key):
+            self.asked += 1
+            return super().get(*key)
+
+    pieces = PieceLattice(MODEL)
+    pieces.pieces = Counted(pieces.pieces)
+    made_up = ["".join(x) for x in itertools.product(["zqa", "xvu", "qji", "wzo"], repeat=4)]
+    text = " ".join(made_up)
+    ids, _, _, decodes = pieces.segment_and_decode(text, 1)
+    assert decodes and pieces.decode(array("i", ids)) == text
+    assert pieces.pieces.asked < len(text)
+    assert not pieces.segment_and_decode("a" + SPACE + "b", 1)[3]
+
+
 def test_forward_recursion_is_exact():
     rng = np.random.default_rng(1)
     states, classes, sizes = 3, np.array([5, 9, 7, 5, 1]), np.array([1, 4])
