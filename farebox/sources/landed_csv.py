@@ -103,20 +103,23 @@ def _field_values(line: Column) -> Column:
             .otherwise(F.split(line, ",")))
 
 
-def scan_lines(lines: DataFrame) -> DataFrame:
+def scan_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Bind every non-blank data line to its file's header.
 
+    ``headers`` holds the first lines of the files, if they are stored apart.
+
     Output: ``file_name, landed_at, line_number, line`` (carriage return
     removed), the ten journey columns as raw text (empty field or missing
     field is NULL; ``NA`` stays text), ``field_count`` and ``header_count``. Lines
     of a file without a header stay, with no fields bound and a header count of 0,
     so that a load rejects rather than loses them.
     """
-    clean = lines.select("file_name", "landed_at", "line_number",
-                         strip_carriage_return(F.col("line")).alias("line"))
+    clean, heads = (part.select("file_name", "landed_at", "line_number",
+                                strip_carriage_return(F.col("line")).alias("line"))
+                    for part in (lines, lines if headers is None else headers))
     # Some editors begin a file with a mark of its byte order.
     first = F.regexp_replace("line", "^\ufeff", "")
-    headers = (clean.where(F.col("line_number") == 1)
+    headers = (heads.where(F.col("line_number") == 1)
                .select("file_name", _field_values(first).alias("header")))
     # Columns are looked up once per file; a missing one has place -1, where no field is.
     places = headers.select("file_name", F.size("header").alias("header_count"), *[

@@ -148,7 +148,7 @@ def run_journeys_during_disruption(spark: SparkSession, journey_landing: str, st
 
         landed = batch.where("line IS NOT NULL").select("line.*")
         fresh = (C.accepted_journeys(C.typed_lines(C.scan_lines(
-            _lines_with_header(landed, batch_id, f"{out_root}/held"))))
+            *_lines_with_header(landed, batch_id, f"{out_root}/held"))))
             .select("journey_id", "timestamp", "transport_mode").persist())
         at = F.unix_micros("timestamp")
         _write_batch(fresh.where(at >= now).withColumn("date", F.to_date("timestamp")),
