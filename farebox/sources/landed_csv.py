@@ -57,28 +57,32 @@ def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
     ``file_name`` is the file's whole path, ``landed_at`` its modification time.
     Large files are read in several pieces. Lines are counted per piece, and
-    each piece starts after the lines of those before it.
+    each piece starts after the lines of those before it. The counts are read back
+    once stored: their size is known then, and few of them need no shuffle of the lines.
     """
-    staged = run_folder(spark, "csv_lines")
+    root = run_folder(spark, "csv_lines")
     (spark.read.option("recursiveFileLookup", "true").option("lineSep", "\n").text(folder)
      .select(F.col("_metadata.file_path").alias("file_name"),
              F.col("_metadata.file_modification_time").alias("landed_at"),
              F.col("_metadata.file_block_start").alias("piece"),
              F.monotonically_increasing_id().alias("place"), F.col("value").alias("line"))
-     .write.parquet(staged))
-    lines = spark.read.parquet(staged)
+     .write.parquet(f"{root}/lines"))
+    lines = spark.read.parquet(f"{root}/lines")
     earlier = Window.partitionBy("file_name").orderBy("piece").rowsBetween(
         Window.unboundedPreceding, -1)
-    pieces = (lines.groupBy("file_name", "piece")
-              .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
-              .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0))))
+    (lines.groupBy("file_name", "piece")
+     .agg(F.min("place").alias("first"), F.count(F.lit(1)).alias("n"))
+     .withColumn("before", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+     .write.parquet(f"{root}/pieces"))
+    pieces = spark.read.parquet(f"{root}/pieces")
     number = F.col("before") + F.col("place") - F.col("first") + 1
     return lines.join(pieces, ["file_name", "piece"]).select(
         "file_name", "landed_at", number.cast("int").alias("line_number"), "line")
 
 
 def strip_carriage_return(line: Column) -> Column:
-    return F.regexp_replace(line, "\r$", "")
+    # Most lines have none, and looking for it costs less than a pattern.
+    return F.when(line.contains("\r"), F.regexp_replace(line, "\r$", "")).otherwise(line)
 
 
 def split_fields(line: Column) -> Column:
@@ -103,20 +107,23 @@ def _field_values(line: Column) -> Column:
             .otherwise(F.split(line, ",")))
 
 
-def scan_lines(lines: DataFrame) -> DataFrame:
+def scan_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
     """Bind every non-blank data line to its file's header.
 
+    ``headers`` holds the first lines of the files, if they are stored apart.
+
     Output: ``file_name, landed_at, line_number, line`` (carriage return
     removed), the ten journey columns as raw text (empty field or missing
     field is NULL; ``NA`` stays text), ``field_count`` and ``header_count``. Lines
     of a file without a header stay, with no fields bound and a header count of 0,
     so that a load rejects rather than loses them.
     """
-    clean = lines.select("file_name", "landed_at", "line_number",
-                         strip_carriage_return(F.col("line")).alias("line"))
+    clean, firsts = (part.select("file_name", "landed_at", "line_number",
+                                 strip_carriage_return(F.col("line")).alias("line"))
+                     for part in (lines, lines if headers is None else headers))
     # Some editors begin a file with a mark of its byte order.
     first = F.regexp_replace("line", "^\ufeff", "")
-    headers = (clean.where(F.col("line_number") == 1)
+    headers = (firsts.where(F.col("line_number") == 1)
                .select("file_name", _field_values(first).alias("header")))
     # Columns are looked up once per file; a missing one has place -1, where no field is.
     places = headers.select("file_name", F.size("header").alias("header_count"), *[

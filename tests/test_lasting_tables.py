@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import uuid
 
@@ -115,6 +116,23 @@ def test_lines_of_a_file_read_in_pieces_keep_their_numbers(spark, scratch):
     assert len(rows) == 2000 and all(int(r.line) == r.line_number for r in rows)
 
 
+def test_lines_are_numbered_without_a_shuffle_of_the_lines(spark, scratch):
+    # Made-up text that does not compress, so that the lines are larger than the limit below.
+    texts = [hashlib.sha256(str(i).encode()).hexdigest() for i in range(1, 5001)]
+    with open(f"{scratch}/wide.csv", "w") as file:
+        file.write("\n".join(texts) + "\n")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "50000")
+    try:
+        lines = read_csv_folder(spark, scratch)
+        plan = lines._jdf.queryExecution().executedPlan().toString()
+        rows = lines.collect()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r.line for r in sorted(rows, key=lambda r: r.line_number)] == texts
+
+
 def test_last_published_report_stands_whole(spark):
     at = dt.datetime(2024, 1, 1, tzinfo=UTC)
     later = at + dt.timedelta(hours=1)
