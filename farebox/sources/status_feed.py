status_stream_ingest: read landed polls once and decode each body once

Symptom: every micro-batch read its landed files twice, and the run log decoded all poll bodies again after the records had.
Evidence: over 40,000 polls writing the run log was the slowest stage, with 20 of the job's JVM CPU seconds; 864,231 rows were read in all.
Fix: the outcome of each distinct poll is decoded and held once; the dates to look up, the records and the run log all come from it, and the log no longer joins polls with themselves.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1595 -> 1194 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 3.24 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 136 -> 136 MB; at 6 GB of input CPU 2993 -> 2156 s, shuffle 0.75 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 18.43 -> 19.34 GB, longest task 11 -> 8 s, peak JVM execution memory of a task 747 -> 747 MB; with hot keys, at 1 GB of input CPU 2395 -> 1706 s, shuffle 0.13 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 2.73 -> 3.22 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 136 -> 136 MB.

@@ -73,12 +73,18 @@ def decoded_body(body: Column) -> Column:
 
 
 def poll_outcome(polls: DataFrame) -> DataFrame:
-    """Polls with their decoded entries (NULL unless the poll succeeded) and failure kind."""
-    entries = decoded_body(F.col("body"))
-    failure = (F.when(F.col("http_status") != 200, F.lit("http_error"))
-               .when(entries.isNull(), F.lit("malformed_body")))
-    return polls.withColumn("entries", F.when(F.col("http_status") == 200, entries)) \
-        .withColumn("failure", failure)
+    """Polls with their decoded entries (NULL unless the poll succeeded) and failure kind.
+
+    Polls that have an outcome already stay as they are, so stored outcomes serve
+    several results and no body is decoded again.
+    """
+    if "entries" in polls.columns:
+        return polls
+    succeeded = F.col("http_status") == 200
+    decoded = polls.withColumn("entries", F.when(F.coalesce(succeeded, F.lit(True)), decoded_body(F.col("body"))))
+    failure = (F.when(~succeeded, F.lit("http_error"))
+               .when(F.col("entries").isNull(), F.lit("malformed_body")))
+    return decoded.withColumns({"entries": F.when(succeeded, F.col("entries")), "failure": failure})
 
 
 def distinct_polls(polls: DataFrame) -> DataFrame:
@@ -87,11 +93,15 @@ def distinct_polls(polls: DataFrame) -> DataFrame:
 
 
 def payload_entries(polls: DataFrame) -> DataFrame:
-    """One row per line entry of every successful poll, with its 0-based position."""
+    """One row per line entry of every successful poll, with its 0-based position.
+
+    Polls may come with their outcome (see ``poll_outcome``) instead of a body.
+    """
     # A body that is no array gives no rows here, so none is decoded a second time to filter it.
+    entries = F.col("entries") if "entries" in polls.columns else decoded_body(F.col("body"))
     return polls.where(F.col("http_status") == 200).select(
         "poll_id", "requested_at",
-        F.posexplode(decoded_body(F.col("body"))).alias("entry_index", "entry")).select(
+        F.posexplode(entries).alias("entry_index", "entry")).select(
         "poll_id", "requested_at", F.col("entry_index").cast("int"),
         F.col("entry.id").alias("id"), F.col("entry.name").alias("name"),
         F.col("entry.lineStatuses").alias("line_statuses"))
@@ -140,8 +150,8 @@ def archive_rows(records: DataFrame) -> DataFrame:
         F.year(ts).alias("year"), F.month(ts).alias("month"), F.dayofmonth(ts).alias("day"))
 
 
-def run_summary(polls: DataFrame) -> DataFrame:
-    """Per poll: success, status code, records produced, or the failure."""
+def run_summary(polls: DataFrame, *extra: Column) -> DataFrame:
+    """Per poll: success, status code, records produced, or the failure, then ``extra`` columns."""
     outcome = poll_outcome(polls)
     ok = F.col("failure").isNull()
     error = (F.when(F.col("failure") == "http_error",
@@ -152,7 +162,7 @@ def run_summary(polls: DataFrame) -> DataFrame:
         "poll_id", ok.alias("succeeded"),
         F.when(ok, F.lit(200)).otherwise(F.lit(500)).alias("status_code"),
         F.when(ok, F.size("entries")).alias("records_processed"),
-        error.alias("error"))
+        error.alias("error"), *extra)
 
 
 def poll_failures(polls: DataFrame) -> DataFrame:

@@ -116,19 +116,22 @@ def run_status_ingest(spark: SparkSession, landing: str, out_root: str, checkpoi
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         requested = F.to_date("requested_at")
+        # Each use of a batch reads its files anew, so it is used once: bodies are decoded and let go.
+        landed = (S.poll_outcome(S.distinct_polls(batch))
+                  .select("poll_id", "requested_at", "http_status", "entries", "failure").persist())
         done = _stored(batch.sparkSession, f"{out_root}/run_log", "poll_id long", batch_id,
-                       _date_folders(_dates_in(batch, requested))).drop("batch_id")
-        polls = S.distinct_polls(batch).join(done, "poll_id", "left_anti").persist()
+                       _date_folders(_dates_in(landed, requested))).drop("batch_id")
+        polls = landed.join(done, "poll_id", "left_anti")
         records = S.status_records(polls).persist()
         _write_batch(records, f"{out_root}/records", batch_id)
         _write_batch(S.archive_rows(records), f"{out_root}/archive/line_status", batch_id,
                      keys=("year", "month", "day"), fmt="json", ignoreNullFields="false")
         _write_batch(S.keyed_records(records), f"{out_root}/messages", batch_id)
-        _write_batch(S.run_summary(polls).join(polls.select("poll_id", requested.alias("date")),
-                                               "poll_id"),
+        # A poll without an id cannot be known again, so the log leaves it out.
+        _write_batch(S.run_summary(polls.where("poll_id IS NOT NULL"), requested.alias("date")),
                      f"{out_root}/run_log", batch_id, keys=("date",))
         records.unpersist()
-        polls.unpersist()
+        landed.unpersist()
 
     _run(_file_stream(spark, landing, STATUS_POLLS_SCHEMA, files_per_batch)
          .writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)

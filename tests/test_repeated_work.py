@@ -46,6 +46,13 @@ def test_poll_bodies_are_cut_into_entries_once(spark):
     assert _plan(status_feed.status_records(_polls(spark))).count("from_json(ArrayType(StringType") == 1
 
 
+def test_run_summary_decodes_each_body_once(spark):
+    summary = status_feed.run_summary(_polls(spark))
+    assert [(r.succeeded, r.records_processed) for r in summary.orderBy("poll_id").collect()] == [
+        (True, 5), (True, 0), (False, None)]
+    assert _plan(summary).count("from_json(ArrayType(StringType") == 1
+
+
 def test_landed_lines_are_shuffled_without_their_fields(spark):
     lines = spark.createDataFrame([("a.csv", NOON, 1, "journey_id,station_start"), ("a.csv", NOON, 2, "J1,Mill Lane"),
                                    ("a.csv", NOON, 3, 'J2,"Mill, ""Old"" Lane"'), ("a.csv", NOON, 4, "J3,")],

@@ -38,6 +38,31 @@ def test_each_poll_is_ingested_once_however_late(spark, scratch):
     assert sorted((r.poll_id, r.succeeded) for r in log) == [(1, True), (2, False), (3, True), (4, True)]
 
 
+def test_landed_polls_are_read_once(spark, scratch, monkeypatch):
+    rows_read, run = [], jobs._run
+
+    def watched(query):
+        run(query)
+        rows_read.append(sum(progress.numInputRows for progress in query.recentProgress))
+
+    monkeypatch.setattr(jobs, "_run", watched)
+    _land(spark, f"{scratch}/landing", [_poll(1), _poll(2), _poll(2), _poll(3, status=503)], STATUS_POLLS_SCHEMA)
+    jobs.run_status_ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    assert rows_read == [4]
+    assert jobs.read_status_records(spark, f"{scratch}/out").count() == 2
+
+
+def test_polls_without_id_status_or_body_are_ingested(spark, scratch):
+    odd = [_poll(None), _poll(1, status=None), (2, "status", T0, T0, 200, None), (3, "status", None, T0, 200, "[{}]")]
+    _land(spark, f"{scratch}/landing", odd, STATUS_POLLS_SCHEMA)
+    jobs.run_status_ingest(spark, f"{scratch}/landing", f"{scratch}/out", f"{scratch}/ck")
+    records = jobs.read_status_records(spark, f"{scratch}/out").collect()
+    assert {(r.poll_id, r.line_id, r.timestamp is None) for r in records} == {(None, "line-None", False), (3, None, True)}
+    log = spark.read.parquet(f"{scratch}/out/run_log").collect()
+    assert {(r.poll_id, r.succeeded, r.records_processed, r.date is None) for r in log} == {
+        (1, True, None, False), (2, False, None, False), (3, True, 1, True)}
+
+
 def _message(sequence, event_minute, arrival_minute, line="a", status="Good Service"):
     event = (T0 + dt.timedelta(minutes=event_minute)).strftime("%Y-%m-%dT%H:%M:%S")
     data = json.dumps({"line_id": line, "line_name": "A", "status": status, "timestamp": event})
