live_journeys_during_disruption: join landed lines with stored headers

Symptom: each micro-batch shuffled all its landed lines three times to meet the headers of their files, and read the held batch anew for each of these joins.
Evidence: over 620 thousand lines and 406 thousand messages the job read 2,976 MB of held and stored rows and shuffled 160 MB, 50 MB of it before the job begins.
Fix: headers are read back once stored, so their size is known and few of them are sent to the lines; joins with history that does not exist yet are left out of the plan. incremental_load and journey_stream_hourly_counts share both steps.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 910 -> 605 s, shuffle 1.62 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 30.77 -> 17.32 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; at 6 GB of input CPU 2178 -> 1637 s, shuffle 9.59 -> 4.02 GB, spill 0.01 -> 0.01 GB, read 139.27 -> 83.30 GB, longest task 14 -> 13 s, peak JVM execution memory of a task 403 -> 403 MB; with hot keys, at 1 GB of input CPU 718 -> 572 s, shuffle 1.62 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 30.77 -> 17.32 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 117 -> 117 MB.

@@ -59,7 +59,8 @@ def _stored(spark: SparkSession, path: str, columns: T.StructType | str,
     except AnalysisException as missing:
         if missing.getCondition() != "PATH_NOT_FOUND":
             raise
-        rows = spark.createDataFrame([], schema)
+        # The limit lets the planner leave out joins with these rows.
+        rows = spark.createDataFrame([], schema).limit(0)
     return rows if before is None else rows.where(F.col("batch_id") < before)
 
 
@@ -259,12 +260,13 @@ def run_latest_line_status(spark: SparkSession, landing: str, target: str, check
 
 # Journey CSV files -----------------------------------------------------------
 
-def _lines_with_header(batch: DataFrame, batch_id: int, held: str) -> DataFrame:
-    """The lines that can be read by now, together with the headers they need.
+def _lines_with_header(batch: DataFrame, batch_id: int, held: str) -> tuple[DataFrame, DataFrame]:
+    """The lines that can be read by now, and the headers they need.
 
     Headers are kept in ``held``, and so are lines whose header has not landed;
     the batch that brings the header takes them up. Both are stored by the date on
-    which their file arrived, which all lines of a file share.
+    which their file arrived, which all lines of a file share. Headers are read back
+    once stored: their size is known then, and few of them need no shuffle of the lines.
     """
     spark = batch.sparkSession
     arrived = F.to_date("landed_at")
@@ -274,14 +276,14 @@ def _lines_with_header(batch: DataFrame, batch_id: int, held: str) -> DataFrame:
     is_header = F.col("line_number") == 1
     new = (batch.where(is_header).dropDuplicates(["file_name"])
            .join(known, "file_name", "left_anti").select(*CSV_LINES_SCHEMA.names))
-    headers = known.unionByName(new)
     data = batch.where(~is_header)
     _write_batch(new.withColumn("date", arrived), f"{held}/headers", batch_id, keys=("date",))
+    stored = _stored(spark, f"{held}/headers", CSV_LINES_SCHEMA, batch_id + 1, dates)
+    headers, new = stored.drop("batch_id"), stored.where(F.col("batch_id") == batch_id)
     _write_batch(data.join(headers, "file_name", "left_anti").withColumn("date", arrived),
                  f"{held}/lines", batch_id, keys=("date",))
     return (data.join(headers, "file_name", "left_semi")
-            .unionByName(waiting.join(new, "file_name", "left_semi"))
-            .unionByName(headers))
+            .unionByName(waiting.join(new, "file_name", "left_semi"))), headers
 
 
 def run_incremental_load(spark: SparkSession, landing: str, target: str, rejects: str,
@@ -297,7 +299,7 @@ def run_incremental_load(spark: SparkSession, landing: str, target: str, rejects
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
-        typed = C.typed_lines(C.scan_lines(_lines_with_header(batch, batch_id, held))).persist()
+        typed = C.typed_lines(C.scan_lines(*_lines_with_header(batch, batch_id, held))).persist()
         _write_batch(C.rejected_lines(typed), rejects, batch_id)
         _write_batch(C.accepted_journeys(typed).select("file_name", *JOURNEY_COLUMNS),
                      target, batch_id)
@@ -330,7 +332,7 @@ def run_journey_hourly_counts(spark: SparkSession, landing: str, out: str, check
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         rows = C.accepted_journeys(C.typed_lines(C.scan_lines(
-            _lines_with_header(batch, batch_id, held))))
+            *_lines_with_header(batch, batch_id, held))))
         hour = F.date_trunc("hour", "timestamp")
         kept = rows.where((F.unix_micros("landed_at") - F.unix_micros(hour)) <= limit)
         counts = kept.groupBy(hour.alias("hour_start"), "transport_mode").agg(

@@ -8,6 +8,7 @@ import random
 
 from farebox.operators import disruptions as D
 from farebox.schemas import CSV_LINES_SCHEMA, STATUS_MESSAGES_SCHEMA, STATUS_POLLS_SCHEMA
+from farebox.sources import landed_csv as C
 from farebox.sources import status_feed as S
 from farebox.streaming import disruptions, jobs
 
@@ -124,6 +125,33 @@ def test_lines_wait_for_a_header_that_lands_later(spark, scratch):
     assert [r.journey_count for r in jobs.read_hourly_counts(spark, f"{scratch}/counts").collect()] == [5]
 
 
+def test_lines_without_file_date_or_text_are_kept_apart(spark, scratch):
+    undated = [("u", None, 1, HEADER), ("u", None, 2, _line("u", 2)[3]), ("u", None, 3, None)]
+    for rows in [[_line(None, 1, HEADER), _line(None, 2), _line("f", 2), ("f", T0, None, "x")],
+                 [_line("f", 1, HEADER), _line("f", 1, HEADER), _line("f", 2), *undated]]:
+        _land(spark, f"{scratch}/landing", rows, CSV_LINES_SCHEMA)
+        jobs.run_incremental_load(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/r",
+                                  f"{scratch}/ck", f"{scratch}/held")
+    loaded = jobs.read_incremental_target(spark, f"{scratch}/t").collect()
+    assert sorted(r.journey_id for r in loaded) == ["f-2", "f-2", "u-2"]
+
+
+def test_lines_meet_their_headers_without_a_shuffle(spark, scratch, monkeypatch):
+    plans, scan = [], C.scan_lines
+
+    def watched(*lines):
+        scanned = scan(*lines)
+        plans.append(scanned._jdf.queryExecution().executedPlan().toString())
+        return scanned
+
+    monkeypatch.setattr(C, "scan_lines", watched)
+    _land(spark, f"{scratch}/landing", [_line("f", 1, HEADER), _line("f", 2)], CSV_LINES_SCHEMA)
+    jobs.run_incremental_load(spark, f"{scratch}/landing", f"{scratch}/t", f"{scratch}/r",
+                              f"{scratch}/ck", f"{scratch}/held")
+    assert [r.journey_id for r in jobs.read_incremental_target(spark, f"{scratch}/t").collect()] == ["f-2"]
+    assert len(plans) == 1 and "SortMergeJoin" not in plans[0] and "BroadcastHashJoin" in plans[0]
+
+
 def test_body_is_an_array_only_as_a_whole(spark):
     # Made-up bodies, some damaged on purpose.
     bodies = {'\n [{"id": 7}] ': 1, "[1,2]": 2, "[]": 0, '[{"id": "x"}] junk': None,
