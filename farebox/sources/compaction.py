@@ -11,11 +11,15 @@ TARGET_BYTES = 128 << 20
 
 
 def day_files(spark: SparkSession, table: str) -> DataFrame:
-    """Rows, data files and bytes of every day of a table. Only file footers are read."""
-    files = (spark.table(table).select(*PARTITION_COLUMNS, "_metadata.file_path", "_metadata.file_size")
-             .groupBy(*PARTITION_COLUMNS, "file_path").agg(F.count("*").alias("n"), F.max("file_size").alias("size")))
-    return files.groupBy(*PARTITION_COLUMNS).agg(
-        F.sum("n").alias("row_count"), F.count("*").alias("files"), F.sum("size").alias("bytes"))
+    """Rows, data files and bytes of every day of a table. Only file footers are read.
+
+    A file counts at its first row, so rows are counted per day and not by their file's path.
+    """
+    first = F.col("row_index") == 0
+    return (spark.table(table).select(*PARTITION_COLUMNS, "_metadata.row_index", "_metadata.file_size")
+            .groupBy(*PARTITION_COLUMNS)
+            .agg(F.count("*").alias("row_count"), F.count_if(first).alias("files"),
+                 F.sum(F.when(first, F.col("file_size"))).alias("bytes")))
 
 
 def compact_days(spark: SparkSession, table: str, work_path: str, target_bytes: int = TARGET_BYTES) -> int:

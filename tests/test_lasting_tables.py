@@ -199,3 +199,19 @@ def test_compaction_keeps_rows_even_when_stopped_midway(spark, scratch, table):
     # With a smaller target a day keeps as many files as it needs.
     size = max(r.bytes for r in compaction.day_files(spark, table).collect())
     assert compaction.compact_days(spark, table, f"{scratch}/fourth", size // 2) == 0
+
+
+def test_files_of_a_day_count_once_without_their_paths(spark, table):
+    (spark.range(0, 40_000, 1, 2).selectExpr("id AS journey", "2024 AS year", "1 AS month", "nullif(id % 3, 0) AS day")
+     .write.option("parquet.block.size", 4096).partitionBy("year", "month", "day").saveAsTable(table))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "8k")
+    try:
+        assert spark.table(table).rdd.getNumPartitions() > 6
+        days = compaction.day_files(spark, table)
+        assert {(r.day, r.row_count, r.files) for r in days.collect()} == {(None, 13334, 2), (1, 13333, 2), (2, 13333, 2)}
+        assert sum(r.bytes for r in days.collect()) == sum(
+            os.path.getsize(name.removeprefix("file:")) for name in spark.table(table).inputFiles())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert days._jdf.queryExecution().optimizedPlan().toString().count("Aggregate") == 1
